@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,8 +60,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     The cluster names a shared folder in ``spark.checkpoint.dir``; every job run
     gets its own subfolder there, so reruns never overwrite each other.
     """
+    base = shared_dir(spark)
+    return f"{base}/sparkbars/{name}/{uuid.uuid4().hex}"
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name a folder every executor can reach. Only
+    a local-mode session without the setting gets a scratch folder of its own.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
-    base = base.rstrip("/")
-    return f"{base}/sparkbars/{name}/{uuid.uuid4().hex}"
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
+        base = tempfile.mkdtemp(prefix="sparkbars-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base.rstrip("/")
