@@ -68,3 +68,9 @@ def series_window(keys: Sequence[str], order: str | Column | Sequence[str | Colu
 def running(w: WindowSpec, end: int = 0) -> WindowSpec:
     """The frame from the first row of the series up to `end` rows from the current one."""
     return w.rowsBetween(Window.unboundedPreceding, end)
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_millis(col) / F.lit(86_400_000)).cast("int"))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars import SERIES_KEYS, TIME_COL
-from sparkbars.functions.columns import running, series_window
+from sparkbars.functions.columns import running, series_window, utc_date
 
 DEFAULT_EQUITY = 10_000.0
 DEFAULT_FEE = 0.001
@@ -260,7 +260,7 @@ def daily_drawdown(
     """
     w = series_window(keys, order)
     staged = curve.withColumns(
-        {"day": F.to_date(order), "_open": F.coalesce(F.lag("equity").over(w), F.col("equity"))}
+        {"day": utc_date(order), "_open": F.coalesce(F.lag("equity").over(w), F.col("equity"))}
     )
     days = staged.groupBy(*keys, "day").agg(
         F.min_by("_open", order).alias("day_open_equity"), F.min("equity").alias("_low")

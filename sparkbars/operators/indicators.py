@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkbars import SERIES_KEYS, TIME_COL
-from sparkbars.functions.columns import PRICE_DECIMAL, price_decimal, running, series_window
+from sparkbars.functions.columns import PRICE_DECIMAL, price_decimal, running, series_window, utc_date
 
 SUM_DECIMAL = "decimal(30,8)"
 PERIOD_DECIMAL = "decimal(4,0)"
@@ -285,7 +285,7 @@ def add_vwap(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str = TIME
     tp = (F.col("high") + F.col("low") + F.col("close")) / 3.0
     usable = tp.isNotNull() & F.col("volume").isNotNull()
     day_w = running(series_window([*keys, "_day"], order))
-    staged = df.withColumn("_day", F.to_date(order))
+    staged = df.withColumn("_day", utc_date(order))
     pv = F.sum(F.when(usable, tp * F.col("volume"))).over(day_w)
     vol = F.sum(F.when(usable, F.col("volume"))).over(day_w)
     return staged.withColumn("vwap", F.when(vol != 0, pv / vol)).drop("_day")
