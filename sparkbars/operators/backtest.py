@@ -45,6 +45,7 @@ def simulate_long_only(
     fee_rate: float | str = DEFAULT_FEE,
     keys: Sequence[str] = SERIES_KEYS,
     order: str = TIME_COL,
+    slippage: float = 0.0,
 ) -> DataFrame:
     """Per-row ledger of the long-only strategy.
 
@@ -57,6 +58,9 @@ def simulate_long_only(
     (after the row's fills), ``equity``, and on sell rows ``entry_time``,
     ``entry_price``, ``exit_price``, ``pnl`` (sale proceeds), ``ret`` and
     ``profit`` (proceeds minus cash at entry); on buy rows ``buy_qty``.
+
+    `slippage` moves every fill against the trader: buys fill at
+    ``next_open * (1 + slippage)`` and sells at ``next_open * (1 - slippage)``.
     """
     w = series_window(keys, order)
     run = running(w)
@@ -64,6 +68,8 @@ def simulate_long_only(
     f = F.col(fee_rate) if isinstance(fee_rate, str) else F.lit(float(fee_rate))
     e0 = F.col(initial_equity) if isinstance(initial_equity, str) else F.lit(float(initial_equity))
     nxt = F.col("next_open")
+    buy_px = nxt * (1.0 + float(slippage)) if slippage else nxt
+    sell_px = nxt * (1.0 - float(slippage)) if slippage else nxt
     extra = F.coalesce(F.col("tradable_extra"), F.lit(False)) if "tradable_extra" in sig.columns else F.lit(True)
 
     staged = sig.withColumn("walked", F.lead(order).over(w).isNotNull())
@@ -91,13 +97,13 @@ def simulate_long_only(
     staged = staged.withColumns(
         {
             "trade_id": F.sum(F.col("buy").cast("long")).over(run),
-            "_entry_price": F.last(F.when(F.col("buy"), nxt), ignorenulls=True).over(before),
+            "_entry_price": F.last(F.when(F.col("buy"), buy_px), ignorenulls=True).over(before),
             "_entry_time": F.last(F.when(F.col("buy"), F.col(order)), ignorenulls=True).over(before),
         }
     )
-    growth = F.when(F.col("sell"), (nxt * (1.0 - f)) / (F.col("_entry_price") * (1.0 + f)))
+    growth = F.when(F.col("sell"), (sell_px * (1.0 - f)) / (F.col("_entry_price") * (1.0 + f)))
     staged = staged.withColumn("_cash_level", e0 * F.coalesce(F.product(growth).over(run), F.lit(1.0)))
-    staged = staged.withColumn("buy_qty", F.when(F.col("buy"), F.col("_cash_level") / (nxt * (1.0 + f))))
+    staged = staged.withColumn("buy_qty", F.when(F.col("buy"), F.col("_cash_level") / (buy_px * (1.0 + f))))
     staged = staged.withColumns(
         {
             "_qty_ff": F.last("buy_qty", ignorenulls=True).over(run),
@@ -112,9 +118,9 @@ def simulate_long_only(
             "sell_cash": F.when(sell, F.col("_cash_level")),
             "entry_time": F.when(sell, F.col("_entry_time")),
             "entry_price": F.when(sell, F.col("_entry_price")),
-            "exit_price": F.when(sell, nxt),
+            "exit_price": F.when(sell, sell_px),
             "pnl": F.when(sell, F.col("_cash_level")),
-            "ret": F.when(sell, (nxt * (1.0 - f)) / (F.col("_entry_price") * (1.0 + f)) - 1.0),
+            "ret": F.when(sell, (sell_px * (1.0 - f)) / (F.col("_entry_price") * (1.0 + f)) - 1.0),
             "profit": F.when(sell, F.col("_cash_level") - F.col("_entry_cash")),
             "sell_qty": F.when(sell, F.last("buy_qty", ignorenulls=True).over(before)),
         }

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars import SERIES_KEYS
+from sparkbars.functions.columns import running, series_window
 from sparkbars.operators import backtest as bt
 from sparkbars.operators import signals as sg
 from sparkbars.plans.common import money, ratio, report_stats, tradable_bars
@@ -179,3 +180,58 @@ def daily_drawdown_guard(spark: SparkSession, base_dir: str, limit: float = 0.03
         ratio("day_drawdown").alias("day_drawdown"),
         "breached",
     )
+
+
+def slippage_evaluation(spark: SparkSession, base_dir: str, slippage: float = 0.0005) -> DataFrame:
+    """SMA 10/50 statistics when every fill slips by `slippage` of the price against the trader.
+
+    Reported next to the frictionless run, so the cost of slippage per series
+    is visible.
+    """
+    src = tradable_bars(spark, base_dir).select(*SIG_INPUT)
+    sig = sg.strategy_signals(src, "sma", 10, 50)
+    cols = [*K, "open_time", "close", "next_open", "signal_long", "signal_exit", "tradable_extra"]
+    slipped = report_stats(bt.performance_summary(bt.simulate_long_only(sig.select(*cols), slippage=slippage)), K)
+    base = evaluate_sma(spark, base_dir).select(
+        *K, F.col("total_return").alias("frictionless_return"), F.col("sharpe_approx").alias("frictionless_sharpe")
+    )
+    return slipped.withColumn("slippage", F.lit(float(slippage))).join(base, K)
+
+
+def short_side_evaluation(spark: SparkSession, base_dir: str, fee_rate: float = bt.DEFAULT_FEE) -> DataFrame:
+    """Long and short trades of the Alligator position state, each filled at the next open.
+
+    A trade is a run of bars with the same non-zero position; it opens at the
+    next open after the bar that entered and closes at the next open after the
+    bar that left. A long returns ``exit*(1-f) / (entry*(1+f)) - 1``, a short
+    ``entry*(1-f) / (exit*(1+f)) - 1``. A position still open at the end is
+    not listed.
+    """
+    src = tradable_bars(spark, base_dir).select(*SIG_INPUT)
+    w = series_window(K, "open_time")
+    pos = sg.alligator_position(src).withColumn("next_open", F.lead("open").over(w))
+    prev = F.coalesce(F.lag("position").over(w), F.lit(0))
+    staged = pos.withColumn("_change", (F.col("position") != prev).cast("int"))
+    staged = staged.withColumn("_run", F.sum("_change").over(running(w)))
+    runs = staged.groupBy(*K, "_run").agg(
+        F.first("position").alias("position"),
+        F.min("open_time").alias("entry_time"),
+        F.min_by("next_open", "open_time").alias("entry_price"),
+    )
+    wr = series_window(K, "_run")
+    trades = runs.withColumns(
+        {"exit_time": F.lead("entry_time").over(wr), "exit_price": F.lead("entry_price").over(wr)}
+    ).filter((F.col("position") != 0) & F.col("exit_time").isNotNull())
+    f = float(fee_rate)
+    ret = F.when(
+        F.col("position") > 0, F.col("exit_price") * (1 - f) / (F.col("entry_price") * (1 + f)) - 1.0
+    ).otherwise(F.col("entry_price") * (1 - f) / (F.col("exit_price") * (1 + f)) - 1.0)
+    return trades.select(
+        *K,
+        F.when(F.col("position") > 0, F.lit("LONG")).otherwise(F.lit("SHORT")).alias("side"),
+        "entry_time",
+        "exit_time",
+        "entry_price",
+        "exit_price",
+        ratio(ret).alias("ret"),
+    )
