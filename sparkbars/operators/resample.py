@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars import TIME_COL
+from sparkbars.functions.columns import price_decimal
+
+
+def exact_sum(col: str):
+    """Sum of values with at most eight decimals, added exactly and rounded once to DOUBLE."""
+    return F.sum(price_decimal(col)).cast("double")
 
 
 def bucket_start(order: str, length_ms: int):
@@ -32,7 +38,8 @@ def resample_bars(
 
     open is the earliest bar's open and close the latest bar's close; high,
     low and volume are the max, min and sum of the values present (NULL if
-    none); ``bar_count`` counts the finer bars.
+    none); volumes are summed exactly, so the result does not depend on the
+    order rows arrive in. ``bar_count`` counts the finer bars.
     """
     staged = bars.withColumn("_bucket", bucket_start(order, length_ms))
     agg = staged.groupBy(*keys, "_bucket").agg(
@@ -40,7 +47,7 @@ def resample_bars(
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", order).alias("close"),
-        F.sum("volume").alias("volume"),
+        exact_sum("volume").alias("volume"),
         F.count("*").alias("bar_count"),
     )
     return agg.withColumnRenamed("_bucket", out_time).select(

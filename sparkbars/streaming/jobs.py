@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from sparkbars.operators.resample import exact_sum
 from sparkbars.plans.common import work_dir
 from sparkbars.sources import pages, store
 from sparkbars.sources.klines import latest_landing
@@ -138,7 +139,7 @@ def roll_up_hours(spark: SparkSession, batch: DataFrame, root: str, batch_id: in
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "ts").alias("close"),
-        F.sum("volume").alias("volume"),
+        exact_sum("volume").alias("volume"),
         F.count("*").alias("bar_count"),
     )
     write_batch(hours.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/hours", batch_id)
