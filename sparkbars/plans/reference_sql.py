@@ -8,14 +8,15 @@ jobs. Money and ratios are rounded as the jobs report them.
 from __future__ import annotations
 
 # Deduplicated bars: latest landing per bar, NaN as NULL, epoch ms as UTC timestamps.
+# NaN is recognised as "not finite and not infinite", which holds for every NaN bit pattern.
 _BARS = """
 bars AS (
   SELECT symbol, interval, make_timestamp(open_time * 1000) AS open_time,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+         CASE WHEN NOT isfinite(open) AND NOT isinf(open) THEN NULL ELSE open END AS open,
+         CASE WHEN NOT isfinite(high) AND NOT isinf(high) THEN NULL ELSE high END AS high,
+         CASE WHEN NOT isfinite(low) AND NOT isinf(low) THEN NULL ELSE low END AS low,
+         CASE WHEN NOT isfinite(close) AND NOT isinf(close) THEN NULL ELSE close END AS close,
+         CASE WHEN NOT isfinite(volume) AND NOT isinf(volume) THEN NULL ELSE volume END AS volume
   FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, interval, open_time
                                  ORDER BY landed_at DESC, page_id DESC) AS _pick
@@ -25,11 +26,11 @@ bars AS (
 
 NORMALIZED_KLINES = """
 SELECT symbol, interval, make_timestamp(open_time * 1000) AS open_time,
-       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+       CASE WHEN NOT isfinite(open) AND NOT isinf(open) THEN NULL ELSE open END AS open,
+       CASE WHEN NOT isfinite(high) AND NOT isinf(high) THEN NULL ELSE high END AS high,
+       CASE WHEN NOT isfinite(low) AND NOT isinf(low) THEN NULL ELSE low END AS low,
+       CASE WHEN NOT isfinite(close) AND NOT isinf(close) THEN NULL ELSE close END AS close,
+       CASE WHEN NOT isfinite(volume) AND NOT isinf(volume) THEN NULL ELSE volume END AS volume,
        make_timestamp(close_time * 1000) AS close_time,
        TRY_CAST(trim(quote_asset_volume) AS DOUBLE) AS quote_asset_volume,
        number_of_trades,
@@ -82,14 +83,14 @@ def _sma(n: int, alias: str) -> str:
     frame = f"ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW"
     return f"""CASE WHEN count(close) OVER (w {frame}) = {n} THEN
          CASE WHEN max(close) OVER (w {frame}) = min(close) OVER (w {frame}) THEN close
-              ELSE CAST(sum(CAST(close AS DECIMAL(20,8))) OVER (w {frame}) AS DOUBLE) / {n} END
+              ELSE CAST(sum(TRY_CAST(close AS DECIMAL(20,8))) OVER (w {frame}) AS DOUBLE) / {n} END
        END AS {alias}"""
 
 
 def _sum_dec(n: int, alias: str) -> str:
     frame = f"ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW"
     return f"""CASE WHEN count(close) OVER (w {frame}) = {n}
-            THEN sum(CAST(close AS DECIMAL(20,8))) OVER (w {frame}) END AS {alias}"""
+            THEN sum(TRY_CAST(close AS DECIMAL(20,8))) OVER (w {frame}) END AS {alias}"""
 
 
 SMA_20_50 = f"""
@@ -147,7 +148,7 @@ HOURLY_FROM_FINE_BARS = f"""
 WITH {_BARS}
 SELECT symbol, interval AS source_interval, date_trunc('hour', open_time) AS open_time,
        arg_min_null(open, open_time) AS open, max(high) AS high, min(low) AS low,
-       arg_max_null(close, open_time) AS close, CAST(sum(CAST(volume AS DECIMAL(20,8))) AS DOUBLE) AS volume,
+       arg_max_null(close, open_time) AS close, CAST(sum(TRY_CAST(volume AS DECIMAL(20,8))) AS DOUBLE) AS volume,
        CAST(count(*) AS BIGINT) AS bar_count
 FROM bars WHERE interval IN ('1m', '5m', '15m')
 GROUP BY 1, 2, 3
@@ -182,8 +183,8 @@ HAVING count(DISTINCT (open, high, low, close, volume)) > 1
 
 CURRENT_POSITIONS = """
 SELECT symbol, position_id, active, qty, entry_price, timezone('UTC', entry_time) AS entry_time,
-       CASE WHEN isnan(stop_loss) THEN NULL ELSE stop_loss END AS stop_loss,
-       CASE WHEN isnan(take_profit) THEN NULL ELSE take_profit END AS take_profit,
+       CASE WHEN NOT isfinite(stop_loss) AND NOT isinf(stop_loss) THEN NULL ELSE stop_loss END AS stop_loss,
+       CASE WHEN NOT isfinite(take_profit) AND NOT isinf(take_profit) THEN NULL ELSE take_profit END AS take_profit,
        timezone('UTC', updated_at) AS updated_at
 FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY updated_at DESC, update_id DESC) AS r

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -74,9 +76,9 @@ def assert_same(got: pd.DataFrame, exp: pd.DataFrame, keys):
 
 
 @pytest.mark.parametrize("name, job, sql, keys", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("which", ["data", "odd"])
+@pytest.mark.parametrize("which", ["sf0.001", "sf0.01", "odd"])
 def test_job_equals_reference_sql(spark, data_dir, odd_dir, name, job, sql, keys, which):
-    folder = data_dir if which == "data" else odd_dir
+    folder = {"sf0.001": data_dir, "odd": odd_dir}.get(which) or os.path.join(os.path.dirname(data_dir), which)
     got = job(spark, folder).toPandas()
     exp = run_duckdb(sql, folder)
     assert_same(got, exp, keys)
