@@ -172,9 +172,9 @@ SELECT symbol, interval, make_timestamp(open_time * 1000) AS open_time,
        CAST(count(DISTINCT (open, high, low, close, volume)) AS BIGINT) AS versions,
        CAST(count(DISTINCT page_id) AS BIGINT) AS landings,
        timezone('UTC', min(landed_at)) AS first_landed_at, timezone('UTC', max(landed_at)) AS last_landed_at,
-       CASE WHEN isnan(arg_min_null(close, (landed_at, page_id))) THEN NULL
+       CASE WHEN NOT isfinite(arg_min_null(close, (landed_at, page_id))) AND NOT isinf(arg_min_null(close, (landed_at, page_id))) THEN NULL
             ELSE arg_min_null(close, (landed_at, page_id)) END AS first_close,
-       CASE WHEN isnan(arg_max_null(close, (landed_at, page_id))) THEN NULL
+       CASE WHEN NOT isfinite(arg_max_null(close, (landed_at, page_id))) AND NOT isinf(arg_max_null(close, (landed_at, page_id))) THEN NULL
             ELSE arg_max_null(close, (landed_at, page_id)) END AS final_close
 FROM klines
 GROUP BY symbol, interval, open_time
