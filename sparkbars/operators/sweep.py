@@ -42,33 +42,45 @@ class Config:
 
 
 def read_grid(grid: DataFrame, max_configs: int = MAX_CONFIGS) -> list[Config]:
-    """Validated configurations of a grid table (config_id, strategy, fast, slow).
+    """Usable configurations of a grid table (config_id, strategy, fast, slow).
 
-    Raises ``ValueError`` for an oversized grid, an unknown strategy or a
-    crossover with fast >= slow, before any job over the bars starts.
+    Rows with an unknown strategy, or a crossover without 1 <= fast < slow, are
+    left out (see :func:`unusable_configs`), so one bad row cannot stop a
+    sweep. Raises ``ValueError`` for an oversized grid or repeated ids, before
+    any job over the bars starts.
     """
     n = grid.limit(max_configs + 1).count()
     if n > max_configs:
         raise ValueError(f"strategy grid has more than {max_configs} configurations")
     out = []
     for r in grid.select("config_id", "strategy", "fast", "slow").collect():
-        name = (r["strategy"] or "").strip().lower()
-        if name not in STRATEGIES:
-            raise ValueError(f"config {r['config_id']}: unknown strategy {r['strategy']!r}")
-        fast = None if r["fast"] is None else int(r["fast"])
-        slow = None if r["slow"] is None else int(r["slow"])
-        if name != "alligator":
-            if fast is None or slow is None or fast < 1 or fast >= slow:
-                raise ValueError(f"config {r['config_id']}: need 1 <= fast < slow, got {fast}, {slow}")
-        else:
-            fast = slow = None
-        out.append(Config(int(r["config_id"]), name, fast, slow))
+        cfg = _parse(r)
+        if cfg is not None:
+            out.append(cfg)
     ids = [c.config_id for c in out]
     if len(set(ids)) != len(ids):
         raise ValueError("config_id must be unique in the strategy grid")
     return sorted(out, key=lambda c: c.config_id)
 
 
+def _parse(r) -> Config | None:
+    name = (r["strategy"] or "").strip().lower()
+    if name not in STRATEGIES:
+        return None
+    if name == "alligator":
+        return Config(int(r["config_id"]), name, None, None)
+    fast, slow = r["fast"], r["slow"]
+    if fast is None or slow is None or int(fast) < 1 or int(fast) >= int(slow):
+        return None
+    return Config(int(r["config_id"]), name, int(fast), int(slow))
+
+
+def unusable_configs(grid: DataFrame, max_configs: int = MAX_CONFIGS) -> list[int]:
+    """Ids of grid rows that :func:`read_grid` leaves out."""
+    rows = grid.select("config_id", "strategy", "fast", "slow").limit(max_configs + 1).collect()
+    return sorted(int(r["config_id"]) for r in rows if _parse(r) is None)
+
+
 def _signal_table(
     bars: DataFrame, configs: Sequence[Config], keys: Sequence[str], order: str
 ) -> tuple[DataFrame, list[int], list[int]]:
@@ -266,6 +278,7 @@ __all__ = [
     "chosen_signals",
     "config_table",
     "read_grid",
+    "unusable_configs",
     "signals_for_configs",
     "sweep_ledger",
     "sweep_signals",

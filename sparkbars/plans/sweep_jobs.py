@@ -66,16 +66,21 @@ def symbol_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def config_win_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How often each configuration wins on Sharpe across series, and its mean rank."""
-    configs = grid(spark, base_dir)
+    """How often each configuration wins on Sharpe across series, and its mean rank.
+
+    Every grid row is listed, including rows that cannot be evaluated (with 0 series).
+    """
     board = strategy_leaderboard(spark, base_dir)
     counts = board.groupBy("config_id").agg(
         F.count("*").alias("series"),
         F.count_if(F.col("sharpe_rank") == 1).alias("wins"),
         F.avg("sharpe_rank").alias("mean_sharpe_rank"),
     )
-    params = F.broadcast(sw.config_frame(spark, configs))
-    return params.join(counts, "config_id", "left").select(
+    grid_rows = table(spark, base_dir, "strategy_grid").select(
+        F.col("config_id").cast("int"), F.lower(F.trim("strategy")).alias("strategy"),
+        F.col("fast").cast("int"), F.col("slow").cast("int"),
+    )
+    return F.broadcast(grid_rows).join(counts, "config_id", "left").select(
         *CONFIG_COLS,
         F.coalesce(F.col("series"), F.lit(0)).cast("long").alias("series"),
         F.coalesce(F.col("wins"), F.lit(0)).cast("long").alias("wins"),
