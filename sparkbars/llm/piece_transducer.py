@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ from sparkbars.sources.klines import read_table
 MARK = "▁"  # stands for a space inside pieces
 MODEL_FILE = "piece_bpe_32k.model"
 BYTES_COST = 1e6  # of a character spelled in bytes: dearer than any pieces
-MAX_CACHED = 400_000  # entries of each cache that a Python worker keeps
+MAX_CACHED = 300_000  # entries of each cache that a Python worker keeps
 
 
 class PieceTransducer:
@@ -47,20 +48,29 @@ class PieceTransducer:
         self.ids = {self.text_of[i]: i for i in plain}
         self.cost = {self.text_of[i]: -source.get_score(i) for i in plain}
         self.byte_ids = [source.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_of = {i: b for b, i in enumerate(self.byte_ids)}
+        # Bytes above ASCII decode to lone surrogates first, which then join to characters.
+        for byte, i in enumerate(self.byte_ids):
+            self.text_of[i] = bytes((byte,)).decode("ascii", "surrogateescape")
         self.merges = merges
         self.longest = max(map(len, self.ids))
-        self.reach: dict[str, int] = {}  # the longest piece that starts with these three characters
+        self.starts: dict[str, bool] = {}  # every beginning of a piece, and whether it is a piece itself
         for piece in self.ids:
-            self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 2))
+            for end in range(1, len(piece)):
+                self.starts.setdefault(piece[:end], False)
+            self.starts[piece] = True
         if any(MARK in piece.lstrip(MARK) for piece in self.ids):
             raise ValueError("pieces must not run across a space")
-        # No piece spans these borders, so the shortest path is the sum of those between them.
+        # No piece spans these borders, so the shortest path is the sum of those between them:
+        # line ends, the start of a run of spaces, and a sign right after a letter.
+        joined = "\n".join(self.ids)
         alone = "".join(c for c in "\n\r\t" if not any(c in piece for piece in self.ids))
-        self.words = re.compile(f"[{alone}]|{MARK}*[^{MARK}{alone}]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
+        signs = "".join(re.escape(c) for c in string.punctuation if not re.search(rf"[^\W\d_]{re.escape(c)}", joined))
+        after_letters = rf"{MARK}?[^\W\d_]+(?=[{signs}])|" if signs else ""
+        self.words = re.compile(after_letters + (f"[{alone}]|" if alone else "") + f"{MARK}*[^{MARK}{alone}]+|{MARK}+")
         self.parts: dict[str, tuple[str, str] | None] = {}
         self.follows: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}  # paths of words; the older half goes when it is full
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def built_from(self, piece: str) -> tuple[str, str] | None:
         """The two pieces whose merge gives `piece`; None for a single character."""
@@ -102,32 +112,45 @@ class PieceTransducer:
             self.follows[pair] = free
         return self.follows[pair]
 
+    def arcs(self, word: str, start: int) -> list[str]:
+        """The pieces that begin at `start`, shortest first; a character that none begins with stands for its bytes."""
+        found, end, starts = [], start + 1, self.starts
+        while end <= len(word):
+            piece = word[start:end]
+            whole = starts.get(piece)
+            if whole is None:
+                break
+            if whole:
+                found.append(piece)
+            end += 1
+        return found if found and len(found[0]) == 1 else [word[start], *found]
+
     def merge_path(self, word: str) -> list[str]:
         """The path whose every border is allowed.
 
         Arcs weigh nothing or are barred here, so the first path to reach the end is a
         shortest one. Long pieces are tried first; a state that led nowhere is not tried again.
         """
-        end, follows, ids, longest = len(word), self.follows, self.ids, self.reach
+        end, at, last, follows = len(word), 0, "", self.follows
         path, dead = [], set()
-        at, reach = 0, min(end, longest.get(word[:3], 2))
+        choices = [self.arcs(word, 0)]
         while at < end:
-            last = path[-1] if path else ""
-            while reach > at:
-                piece = word[at:reach]
-                if (piece in ids or reach == at + 1) and (not dead or (reach, piece) not in dead):
-                    free = not last or follows.get((last, piece))
-                    if free or free is None and self.may_follow(last, piece):
-                        break
-                reach -= 1
-            if reach > at:
-                path.append(piece)
-                at, reach = reach, min(end, reach + longest.get(word[reach : reach + 3], 2))
+            options = choices[-1]
+            while options:
+                piece = options.pop()
+                free = not last or follows.get((last, piece))
+                if (free or free is None and self.may_follow(last, piece)) and (not dead or (at + len(piece), piece) not in dead):
+                    path.append(piece)
+                    at += len(piece)
+                    last = piece
+                    if at < end:
+                        choices.append(self.arcs(word, at))
+                    break
             else:
                 dead.add((at, last))
-                path.pop()
-                reach = at - 1
-                at -= len(last)
+                choices.pop()
+                at -= len(path.pop())
+                last = path[-1] if path else ""
         return path
 
     def cheapest_path(self, word: str) -> list[str]:
@@ -160,9 +183,10 @@ class PieceTransducer:
         for word in self.words.findall(MARK + text.replace(" ", MARK)):
             path = known.get(word)
             if path is None:
-                path = self.shortest_path(word)
+                path = self.older.get(word) or self.shortest_path(word)
                 if len(known) >= MAX_CACHED:
-                    known.clear()
+                    self.older, self.known = known, {}
+                    known = self.known
                 if len(word) <= 64:
                     known[word] = path
             ids += path
@@ -170,14 +194,9 @@ class PieceTransducer:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of an encoding."""
-        listed = ids.tolist() if isinstance(ids, np.ndarray) else list(ids)
+        listed = ids.tolist() if isinstance(ids, np.ndarray) else ids
         joined = "".join(map(self.text_of.__getitem__, listed))
-        if "<0x" in joined:
-            out = bytearray()
-            for i in listed:
-                out += bytes((self.byte_of[i],)) if i in self.byte_of else self.text_of[i].encode()
-            joined = out.decode(errors="replace")
-        return joined.replace(MARK, " ")[1:]
+        return joined.encode("utf-8", "surrogateescape").decode("utf-8", "replace").replace(MARK, " ")[1:]
 
 
 @functools.lru_cache(maxsize=1)
