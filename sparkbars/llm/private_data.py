@@ -22,7 +22,7 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # Values that may identify someone: words with a digit in them, of six characters or more.
-VALUE = r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_./@-]{5,}+"
+VALUE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_./@-]{6})[A-Za-z_-]*+[0-9][A-Za-z0-9_./@-]*+"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 CONTEXT = r"((?:\p{L}+[^\p{L}]{1,6})?\p{L}+[^\p{L}]{1,6})$"  # the last one or two words and what follows them
 
