@@ -59,7 +59,7 @@ def simulate_long_only(
     ``entry_price``, ``exit_price``, ``pnl`` (sale proceeds), ``ret`` and
     ``profit`` (proceeds minus cash at entry); on buy rows ``buy_qty``.
 
-    `slippage` moves every fill against the trader: buys fill at
+    `slippage` moves every fill to the worse side: buys fill at
     ``next_open * (1 + slippage)`` and sells at ``next_open * (1 - slippage)``.
     """
     w = series_window(keys, order)

@@ -52,7 +52,7 @@ def undecodable_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """One bar per (symbol, interval, open_time) from pages of both formats, newest landing first."""
     rows = pages.decode_any(table(spark, base_dir, "kline_pages"))
-    merged = latest_landing(rows, carry=[*BAR_VALUES, "source", "page_id"], colocate=False)
+    merged = latest_landing(rows, carry=[*BAR_VALUES, "source", "page_id"])
     return merged.select(*K, "open_time", *BAR_VALUES, "source", "page_id")
 
 

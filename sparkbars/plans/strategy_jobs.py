@@ -123,7 +123,7 @@ def _measured_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def period_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relative change of SMA 10/50 equity per bar, 0 on the first."""
     m = _measured_curve(spark, base_dir)
-    return m.select(*K, "open_time", money("equity").alias("equity"), ratio("ret").alias("ret"))
+    return m.select(*K, "open_time", money("equity").alias("equity"), "ret")
 
 
 def drawdown_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def drawdown_series(spark: SparkSession, base_dir: str) -> DataFrame:
         "open_time",
         money("equity").alias("equity"),
         money("running_max").alias("running_max"),
-        ratio("drawdown").alias("drawdown"),
+        "drawdown",
     )
 
 
@@ -183,7 +183,7 @@ def daily_drawdown_guard(spark: SparkSession, base_dir: str, limit: float = 0.03
 
 
 def slippage_evaluation(spark: SparkSession, base_dir: str, slippage: float = 0.0005) -> DataFrame:
-    """SMA 10/50 statistics when every fill slips by `slippage` of the price against the trader.
+    """SMA 10/50 statistics when every fill slips by `slippage` of the price to the worse side.
 
     Reported next to the frictionless run, so the cost of slippage per series
     is visible.
@@ -204,8 +204,9 @@ def short_side_evaluation(spark: SparkSession, base_dir: str, fee_rate: float =
     A trade is a run of bars with the same non-zero position; it opens at the
     next open after the bar that entered and closes at the next open after the
     bar that left. A long returns ``exit*(1-f) / (entry*(1+f)) - 1``, a short
-    ``entry*(1-f) / (exit*(1+f)) - 1``. A position still open at the end is
-    not listed.
+    ``(entry*(1-f) - exit*(1+f)) / entry``: it earns half when the price halves and loses
+    all when it doubles. Trades without a price above 0 at both ends cannot be filled and
+    are left out, as is a position still open at the end.
     """
     src = tradable_bars(spark, base_dir).select(*SIG_INPUT)
     w = series_window(K, "open_time")
@@ -221,11 +222,11 @@ def short_side_evaluation(spark: SparkSession, base_dir: str, fee_rate: float =
     wr = series_window(K, "_run")
     trades = runs.withColumns(
         {"exit_time": F.lead("entry_time").over(wr), "exit_price": F.lead("entry_price").over(wr)}
-    ).filter((F.col("position") != 0) & F.col("exit_time").isNotNull())
+    ).filter("position <> 0 AND exit_time IS NOT NULL AND entry_price > 0 AND exit_price > 0")
     f = float(fee_rate)
     ret = F.when(
         F.col("position") > 0, F.col("exit_price") * (1 - f) / (F.col("entry_price") * (1 + f)) - 1.0
-    ).otherwise(F.col("entry_price") * (1 - f) / (F.col("exit_price") * (1 + f)) - 1.0)
+    ).otherwise((F.col("entry_price") * (1 - f) - F.col("exit_price") * (1 + f)) / F.col("entry_price"))
     return trades.select(
         *K,
         F.when(F.col("position") > 0, F.lit("LONG")).otherwise(F.lit("SHORT")).alias("side"),

@@ -58,21 +58,18 @@ def latest_landing(
     carry: Sequence[str],
     keys: Sequence[str] = SERIES_KEYS,
     time_col: str = "open_time",
-    colocate: bool = True,
 ) -> DataFrame:
     """One row per (keys, time): the copy from the latest landing.
 
     Ties on ``landed_at`` go to the largest ``page_id``; rows equal in both are
     copies, so the pick is deterministic. This is an aggregate, not a window, so
     repeated rows collapse in the partial (map-side) stage.
-
-    With ``colocate`` the rows are first hash-partitioned by the series keys, so
-    the series windows that usually follow reuse this one shuffle.
+    No series is gathered in one task here; a series window that follows does that
+    with the rows that are left.
     """
-    src = raw.repartition(*keys) if colocate else raw
     value = F.struct(*[F.col(c) for c in carry])
     rank = F.struct(F.col("landed_at"), F.col("page_id"))
-    picked = src.groupBy(*keys, time_col).agg(F.max_by(value, rank).alias("_v"))
+    picked = raw.groupBy(*keys, time_col).agg(F.max_by(value, rank).alias("_v"))
     return picked.select(*keys, time_col, *[F.col(f"_v.{c}").alias(c) for c in carry])
 
 

@@ -8,20 +8,17 @@ after a restart replaces its own output instead of duplicating it.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sparkbars.operators.resample import exact_sum
 from sparkbars.plans.common import work_dir
 from sparkbars.sources import pages, store
 from sparkbars.sources.klines import latest_landing
 from sparkbars.sources.snapshots import closed_copies, merge_copies
-from sparkbars.streaming.sources import read_batches, read_landed_stream, run_to_end, write_batch
+from sparkbars.streaming.sources import batch_folder, read_batches, read_landed_stream, run_to_end, write_batch
 from sparkbars.streaming.state import SignalState
 
 SNAPSHOT_SCHEMA = T.StructType(
@@ -173,8 +170,6 @@ def stream_timeframe_bars(
 
 # ---------------------------------------------------------------- live signals
 
-STATE_SCHEMA = T.StructType([T.StructField("saved", T.StringType())])
-
 SIGNAL_OUT = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -201,84 +196,56 @@ EVENT_OUT = T.StructType(
 )
 
 
-def _encode(saved: dict) -> str:
-    def conv(v):
-        if isinstance(v, pd.Timestamp):
-            return {"__ts__": v.isoformat()}
-        return v
+def _walk(fast: int, slow: int, notional: float | None):
+    """Walk one symbol's closed bars in time order: signals per bar, or position events with `notional`."""
 
-    s = dict(saved)
-    s["last_ts"] = conv(s["last_ts"])
-    pos = dict(s["position"])
-    pos["entry_time"] = conv(pos["entry_time"])
-    s["position"] = pos
-    return json.dumps(s)
+    def fn(key: tuple, bars: pd.DataFrame) -> pd.DataFrame:
+        st = SignalState(fast, slow, 14)
+        out = []
+        for bar in bars.sort_values("ts", kind="mergesort").itertuples():
+            vals = st.push(bar.ts, bar.high, bar.low, bar.close)
+            flags = vals["signal_long"], vals["signal_exit"]
+            if notional is None:
+                out.append((key[0], bar.ts, bar.close, vals["sma_fast"], vals["sma_slow"], *flags))
+                continue
+            event = st.trade(bar.ts, bar.close, *flags, vals["atr"], notional)
+            if event is not None:
+                p, reason = event[1], event[2] if event[0] != "BUY" else None
+                out.append((key[0], bar.ts, event[0], bar.close, p.qty, p.stop_loss, p.take_profit, reason))
+        return pd.DataFrame(out, columns=(SIGNAL_OUT if notional is None else EVENT_OUT).names)
 
+    return fn
 
-def _decode(text: str) -> dict:
-    def conv(v):
-        if isinstance(v, dict) and "__ts__" in v:
-            return pd.Timestamp(v["__ts__"])
-        return v
 
-    s = json.loads(text)
-    s["last_ts"] = conv(s["last_ts"])
-    s["position"]["entry_time"] = conv(s["position"]["entry_time"])
-    return s
+SYMBOL_OUT = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
-def _new_bars(pdfs, last_ts) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame()
-    bars = pd.concat(frames, ignore_index=True).drop_duplicates("ts").sort_values("ts", kind="mergesort")
-    if last_ts is not None:
-        bars = bars[bars["ts"] > last_ts]
-    return bars
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
 
-def _signal_fn(fast: int, slow: int, with_positions: bool, notional: float):
-    def fn(key, pdfs, state):
-        saved = _decode(state.get[0]) if state.exists else None
-        st = SignalState(fast, slow, 14, saved)
-        bars = _new_bars(pdfs, st.last_ts)
-        out = []
-        for ts, high, low, close in zip(bars.get("ts", []), bars.get("high", []), bars.get("low", []),
-                                        bars.get("close", [])):
-            vals = st.push(ts, high, low, close)
-            if not with_positions:
-                out.append((key[0], ts, close, vals["sma_fast"], vals["sma_slow"], vals["signal_long"],
-                            vals["signal_exit"]))
-                continue
-            event = st.trade(ts, close, vals["signal_long"], vals["signal_exit"], vals["atr"], notional)
-            if event is None:
-                continue
-            if event[0] == "BUY":
-                p = event[1]
-                out.append((key[0], ts, "BUY", close, p.qty, p.stop_loss, p.take_profit, None))
-            else:
-                p, reason = event[1], event[2]
-                out.append((key[0], ts, "SELL", close, p.qty, p.stop_loss, p.take_profit, reason))
-        state.update((_encode(st.to_saved()),))
-        cols = (SIGNAL_OUT if not with_positions else EVENT_OUT).names
-        yield pd.DataFrame(out, columns=cols)
+def _update_symbols(batch: DataFrame, root: str, batch_id: int, walk, schema: T.StructType) -> None:
+    """Land the batch's closed bars, then redo the symbols they belong to.
 
-    return fn
+    A bar that lands late changes what follows it, so a touched symbol's rows are
+    replaced as a whole by the newest batch that touched it.
+    """
+    spark = batch.sparkSession
+    land_closed_bars(batch, root, batch_id)
+    number = F.lit(batch_id).cast("long").alias("batch_id")
+    write_batch(closed_copies(batch).select("symbol", number).distinct(), f"{root}/touched", batch_id)
+    touched = spark.read.schema(SYMBOL_OUT).parquet(batch_folder(f"{root}/touched", batch_id))
+    bars = read_closed_bars(spark, root).join(touched, "symbol", "left_semi").select("symbol", "ts", "high", "low", "close")
+    rows = bars.groupBy("symbol").applyInPandas(walk, schema)
+    write_batch(rows.select("*", number), f"{root}/out", batch_id)
 
 
-def _stateful(spark, base_dir, pattern, max_files, root, fast, slow, with_positions, notional):
+def _current_rows(spark, base_dir, pattern, max_files, root, walk, schema):
     src = read_landed_stream(spark, base_dir, pattern, SNAPSHOT_SCHEMA, max_files)
-    closed = closed_copies(src).select("symbol", "ts", "high", "low", "close")
-    out_schema = EVENT_OUT if with_positions else SIGNAL_OUT
-    emitted = closed.groupBy("symbol").applyInPandasWithState(
-        _signal_fn(fast, slow, with_positions, notional),
-        out_schema,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    run_to_end(emitted, lambda df, bid: write_batch(df, f"{root}/out", bid), f"{root}/_checkpoint")
-    return read_batches(spark, f"{root}/out", out_schema).select(*out_schema.names)
+    run_to_end(src, lambda df, bid: _update_symbols(df, root, bid, walk, schema), f"{root}/_checkpoint")
+    newest = read_batches(spark, f"{root}/touched", SYMBOL_OUT).groupBy("symbol").agg(F.max("batch_id").alias("batch_id"))
+    rows = read_batches(spark, f"{root}/out", _with_batch(schema))
+    return rows.join(newest, ["symbol", "batch_id"], "left_semi").select(*schema.names)
 
 
 def stream_signals(
@@ -290,14 +257,13 @@ def stream_signals(
     fast: int = 20,
     slow: int = 50,
 ) -> DataFrame:
-    """SMA crossover signals emitted once for each closed bar of the polled stream.
+    """SMA crossover signals, one row for each closed bar of the polled stream.
 
-    State per symbol carries the recent closes, so the averages cover the whole
-    history, not one poll's window. Bars older than the last processed bar of
-    their symbol are late and ignored.
+    The averages cover the whole history, not one poll's window. The table is the
+    same in whatever order and micro-batches the polls land.
     """
     root = _roots(spark, "stream_signals", out_root)
-    return _stateful(spark, base_dir, pattern, max_files_per_trigger, root, fast, slow, False, 0.0)
+    return _current_rows(spark, base_dir, pattern, max_files_per_trigger, root, _walk(fast, slow, None), SIGNAL_OUT)
 
 
 def live_signal_stream(
@@ -311,10 +277,12 @@ def live_signal_stream(
 ) -> DataFrame:
     """Track one long position per symbol from SMA 20/50 signals with ATR brackets.
 
-    Emits each BUY and SELL event once, across restarts; no order is sent.
+    Lists each BUY and SELL event once, in whatever order and micro-batches the polls
+    land; no order is sent.
     """
     root = _roots(spark, "live_positions", out_root)
-    return _stateful(spark, base_dir, pattern, max_files_per_trigger, root, 20, 50, True, equity * risk_per_trade)
+    walk = _walk(20, 50, equity * risk_per_trade)
+    return _current_rows(spark, base_dir, pattern, max_files_per_trigger, root, walk, EVENT_OUT)
 
 
 # ---------------------------------------------------------------- exchange pages

@@ -15,11 +15,12 @@ def read_landed_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files named like `pattern` landing in `folder`, as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A table landing in `folder` as a stream: single files named like `pattern`, or a folder
+    of that name with any number of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def batch_folder(root: str, batch_id: int) -> str:

@@ -31,10 +31,23 @@ def land(part: pd.DataFrame, folder: str, k: int, prefix: str = "bar_snapshots")
     part.to_parquet(os.path.join(folder, f"{prefix}-{k:04d}.parquet"), index=False)
 
 
-def land_in_files(rows: pd.DataFrame, folder: str, parts: int) -> None:
-    """Write the polls as `parts` files in poll order; one file per micro-batch."""
-    for k, part in enumerate(split_polls(rows, parts)):
+def land_in_files(rows: pd.DataFrame, folder: str, parts: int, late: bool = False) -> None:
+    """Write the polls as `parts` files, newest polls first if `late`; one file per micro-batch."""
+    split = split_polls(rows, parts)
+    for k, part in enumerate(reversed(split) if late else split):
         land(part, folder, k)
+        stamp = 1_700_000_000 + k  # files are read in the order of their times
+        os.utime(os.path.join(folder, f"bar_snapshots-{k:04d}.parquet"), (stamp, stamp))
+
+
+def test_a_table_of_many_files_is_read_whole(spark, odd_dir, snapshots):
+    folder = tempfile.mkdtemp(prefix="snap-")
+    os.mkdir(os.path.join(folder, "bar_snapshots.parquet"))
+    for k, part in enumerate(split_polls(snapshots, 3)):
+        part.to_parquet(os.path.join(folder, "bar_snapshots.parquet", f"part-{k}.parquet"), index=False)
+    got = jobs.stream_bars(spark, folder).toPandas()
+    exp = closed_bars(spark.read.parquet(f"{odd_dir}/bar_snapshots.parquet")).drop("bar_time").toPandas()
+    compare(got, exp, ["symbol", "ts"])
 
 
 @pytest.fixture(scope="module")
@@ -57,10 +70,10 @@ def compare(a: pd.DataFrame, b: pd.DataFrame, keys):
     pd.testing.assert_frame_equal(a[b.columns], b, check_dtype=False)
 
 
-@pytest.mark.parametrize("parts", [1, 3])
-def test_stream_signals_equal_batch(spark, odd_dir, snapshots, parts):
+@pytest.mark.parametrize("parts, late", [(1, False), (3, False), (3, True)])
+def test_stream_signals_equal_batch(spark, odd_dir, snapshots, parts, late):
     folder = tempfile.mkdtemp(prefix="snap-")
-    land_in_files(snapshots, folder, parts)
+    land_in_files(snapshots, folder, parts, late)
     got = jobs.stream_signals(spark, folder, max_files_per_trigger=1).toPandas()
     compare(got, batch_signals(spark, odd_dir), ["symbol", "ts"])
 
@@ -87,9 +100,10 @@ def test_stream_bars_and_hours_equal_batch(spark, odd_dir, snapshots):
     assert hours["bar_count"].sum() == len(exp)
 
 
-def test_live_positions_equal_batch_brackets(spark, odd_dir, snapshots):
+@pytest.mark.parametrize("late", [False, True])
+def test_live_positions_equal_batch_brackets(spark, odd_dir, snapshots, late):
     folder = tempfile.mkdtemp(prefix="snap-")
-    land_in_files(snapshots, folder, 3)
+    land_in_files(snapshots, folder, 3, late)
     events = jobs.live_signal_stream(spark, folder, max_files_per_trigger=1).toPandas()
     bars = closed_bars(spark.read.parquet(f"{odd_dir}/bar_snapshots.parquet")).select(
         "symbol", F.col("ts").alias("open_time"), "open", "high", "low", "close")
