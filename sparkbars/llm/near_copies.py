@@ -168,7 +168,7 @@ def find_near_copies(documents: DataFrame, similarity: float = SIMILARITY, recal
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select("root", "rep", "copies", "side", F.least("side", "other").alias("first"), F.greatest("side", "other").alias("second"))
     compared = save(
-        placed.join(texts.withColumnRenamed("doc_id", "rep"), "rep")
+        texts.withColumnRenamed("doc_id", "rep").join(placed.hint("merge"), "rep")  # candidates grow with the corpus
         .groupBy("root", "first", "second")
         .applyInPandas(lambda block: compare_block(block, similarity), "a long, b long, links long"),
         "near-links",
