@@ -21,9 +21,8 @@ INTERVAL_MS = {
     "1d": 86_400_000,
 }
 
-# Prices arrive with at most eight decimals, so this decimal holds them exactly and
-# sums of them stay exact (twelve integer digits leave room for any quoted price).
-PRICE_DECIMAL = "decimal(20,8)"
+# Holds prices exactly down to 14 decimals, so that sums of them stay exact too.
+PRICE_DECIMAL = "decimal(27,14)"
 
 
 def nan_to_null(c: Column | str) -> Column:

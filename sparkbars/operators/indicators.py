@@ -22,8 +22,10 @@ from pyspark.sql import types as T
 from sparkbars import SERIES_KEYS, TIME_COL
 from sparkbars.functions.columns import PRICE_DECIMAL, price_decimal, running, series_window, utc_date
 
-SUM_DECIMAL = "decimal(30,8)"
-PERIOD_DECIMAL = "decimal(4,0)"
+# Spark keeps all 14 decimals of a running sum's differences, and of a window's sum times a period.
+SUM_DECIMAL = "decimal(37,14)"
+WINDOW_DECIMAL = "decimal(29,14)"
+PERIOD_DECIMAL = "decimal(7,0)"
 
 
 def add_row_numbers(
@@ -85,7 +87,7 @@ def add_exact_sums(
     cols = {}
     for n in periods:
         ok = (F.col("_cnt") - F.lag("_cnt", n, 0).over(w)) == n
-        s = (F.col("_cs") - F.coalesce(F.lag("_cs", n).over(w), zero)).cast(SUM_DECIMAL)
+        s = (F.col("_cs") - F.coalesce(F.lag("_cs", n).over(w), zero)).cast(WINDOW_DECIMAL)
         cols[f"{prefix}{n}"] = F.when(ok, s)
         cols[f"{prefix}{n}_flat"] = ok & ((F.col("_rn") - F.col("_last_chg")) >= n - 1)
     return base.withColumns(cols).drop("_rn", "_cnt", "_cs", "_chg", "_last_chg")
@@ -322,6 +324,7 @@ __all__ = [
     "PERIOD_DECIMAL",
     "PRICE_DECIMAL",
     "SUM_DECIMAL",
+    "WINDOW_DECIMAL",
     "add_alligator_lines",
     "add_atr",
     "add_bar_offsets",

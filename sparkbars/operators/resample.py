@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars import TIME_COL
-from sparkbars.functions.columns import price_decimal
+
+VOLUME_DECIMAL = "decimal(28,8)"  # twenty digits before the point; sums of them have ten more
 
 
 def exact_sum(col: str):
     """Sum of values with at most eight decimals, added exactly and rounded once to DOUBLE."""
-    return F.sum(price_decimal(col)).cast("double")
+    return F.sum(F.col(col).cast(VOLUME_DECIMAL)).cast("double")
 
 
 def bucket_start(order: str, length_ms: int):

@@ -24,6 +24,7 @@ from sparkbars.operators import backtest as bt
 from sparkbars.operators.indicators import (
     ALLIGATOR_LINES,
     PERIOD_DECIMAL,
+    WINDOW_DECIMAL,
     add_ewm,
     add_exact_sums,
     median_price,
@@ -108,7 +109,7 @@ def _signal_table(
         base = add_exact_sums(base, "close", sma_periods, keys, order)
         base = base.withColumn("_S", F.array(*[F.col(f"_sum{n}") for n in sma_periods]))
     else:
-        base = base.withColumn("_S", F.array().cast("array<decimal(30,8)>"))
+        base = base.withColumn("_S", F.array().cast(f"array<{WINDOW_DECIMAL}>"))
     if ema_spans:
         base = base.withColumn("_E", F.array(*[F.col(f"_ema{n}") for n in ema_spans]))
     else:

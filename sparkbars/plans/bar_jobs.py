@@ -15,6 +15,7 @@ from sparkbars import SERIES_KEYS
 from sparkbars.functions.columns import series_window
 from sparkbars.operators import indicators as ind
 from sparkbars.operators import signals as sg
+from sparkbars.operators.blocks import in_blocks, row_numbers
 from sparkbars.plans.common import bars, table
 from sparkbars.sources.klines import bars_from_klines, normalize_klines
 
@@ -29,7 +30,8 @@ def normalize_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each series' bars numbered from 0 in time order."""
-    return ind.add_row_numbers(bars(spark, base_dir)).select(*BAR, "row_no")
+    placed, number = row_numbers(bars(spark, base_dir))
+    return placed.select(*BAR, number.alias("row_no"))
 
 
 def lookback_filter(
@@ -56,7 +58,8 @@ def median_price(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bar_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Previous close, next open and next open time of every bar."""
-    return ind.add_bar_offsets(bars(spark, base_dir)).select(
+    src = bars(spark, base_dir).select(*K, "open_time", "open", "close")
+    return in_blocks(src, ind.add_bar_offsets, before=1).select(
         *K, "open_time", "prev_close", "next_open", "next_open_time"
     )
 
@@ -66,15 +69,17 @@ def recent_bars(spark: SparkSession, base_dir: str, n: int = 200) -> DataFrame:
     w = series_window(K, F.col("open_time").desc())
     return (
         bars(spark, base_dir)
-        .withColumn("recency", F.row_number().over(w).cast("long"))
-        .filter(F.col("recency") <= n)
-        .select(*BAR, "recency")
+        .withColumn("recency", F.row_number().over(w))
+        .filter(F.col("recency") <= n)  # on the plain row number, so that Spark drops older bars before the shuffle
+        .select(*BAR, F.col("recency").cast("long"))
     )
 
 
 def sma(spark: SparkSession, base_dir: str) -> DataFrame:
     """SMA 20 and 50 of close."""
-    return ind.add_sma(bars(spark, base_dir), [20, 50]).select(*K, "open_time", "close", "sma_20", "sma_50")
+    src = bars(spark, base_dir).select(*K, "open_time", "close")
+    averaged = in_blocks(src, lambda block, keys: ind.add_sma(block, [20, 50], keys=keys), before=50)
+    return averaged.select(*K, "open_time", "close", "sma_20", "sma_50")
 
 
 def ema(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,12 +108,15 @@ def alligator_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def true_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """True range of every bar."""
-    return ind.add_true_range(bars(spark, base_dir)).select(*K, "open_time", "true_range")
+    src = bars(spark, base_dir).select(*K, "open_time", "high", "low", "close")
+    return in_blocks(src, ind.add_true_range, before=1).select(*K, "open_time", "true_range")
 
 
 def atr(spark: SparkSession, base_dir: str) -> DataFrame:
     """True range and its plain 14-bar mean."""
-    return ind.add_atr(bars(spark, base_dir), 14).select(*K, "open_time", "true_range", "atr_14")
+    src = bars(spark, base_dir).select(*K, "open_time", "high", "low", "close")
+    averaged = in_blocks(src, lambda block, keys: ind.add_atr(block, 14, keys), before=14)
+    return averaged.select(*K, "open_time", "true_range", "atr_14")
 
 
 def indicator_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,13 +159,14 @@ def rsi(spark: SparkSession, base_dir: str) -> DataFrame:
 def bollinger_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """20-bar mean of close and bands two population deviations away."""
     src = bars(spark, base_dir).select(*K, "open_time", "close")
-    return ind.add_bollinger(src, 20, 2.0).select(*K, "open_time", "middle", "upper", "lower")
+    banded = in_blocks(src, lambda block, keys: ind.add_bollinger(block, 20, 2.0, keys=keys), before=20)
+    return banded.select(*K, "open_time", "middle", "upper", "lower")
 
 
 def breakout_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Previous-20-bar channel and breakouts of the close."""
     src = bars(spark, base_dir).select(*K, "open_time", "high", "low", "close")
-    return ind.add_breakout_levels(src, 20).select(
+    return in_blocks(src, lambda block, keys: ind.add_breakout_levels(block, 20, keys), before=20).select(
         *K, "open_time", "upper", "lower", "breakout_up", "breakout_down"
     )
 
@@ -170,7 +179,7 @@ def vwap(spark: SparkSession, base_dir: str) -> DataFrame:
 def sma_cross_signals(spark: SparkSession, base_dir: str, fast: int = 10, slow: int = 50) -> DataFrame:
     """SMA 10/50 crossover flags on every bar."""
     src = bars(spark, base_dir).select(*K, "open_time", "open", "close")
-    return sg.sma_cross(src, fast, slow).select(
+    return in_blocks(src, lambda block, keys: sg.sma_cross(block, fast, slow, keys=keys), before=slow).select(
         *K, "open_time", "close", "next_open", "sma_fast", "sma_slow", "signal_long", "signal_exit"
     )
 
@@ -233,6 +242,7 @@ def strategy_signals(spark: SparkSession, base_dir: str) -> DataFrame:
 def last_closed_signal(spark: SparkSession, base_dir: str) -> DataFrame:
     """SMA 10/50 flags of each series' second-to-last bar."""
     src = bars(spark, base_dir).select(*K, "open_time", "open", "close")
-    return sg.last_closed(sg.sma_cross(src, 10, 50)).select(
+    crossed = in_blocks(src, lambda block, keys: sg.sma_cross(block, 10, 50, keys=keys), before=50)
+    return sg.last_closed(crossed).select(
         *K, "open_time", "close", "signal_long", "signal_exit"
     )

@@ -15,12 +15,12 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from sparkbars.operators.brackets import BracketState, step
 
-EIGHT_PLACES = Decimal("0.00000001")
+PLACES = Decimal("1e-14")
 
 
 def price_decimal(x: float) -> Decimal:
-    """A price as the exact 8-decimal value the batch operators sum."""
-    return Decimal(repr(float(x))).quantize(EIGHT_PLACES, rounding=ROUND_HALF_UP)
+    """A price as the exact 14-decimal value the batch operators sum."""
+    return Decimal(repr(float(x))).quantize(PLACES, rounding=ROUND_HALF_UP)
 
 
 def window_mean(closes: list[float], n: int) -> tuple[float | None, Decimal | None]:
