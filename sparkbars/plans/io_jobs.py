@@ -19,36 +19,31 @@ K = list(SERIES_KEYS)
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
 
 
-def _quarantine(spark: SparkSession, bad: DataFrame, name: str) -> DataFrame:
-    """Record pages that do not decode (page_id and reason) and return them as read back."""
-    path = work_dir(spark, name)
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def record_bad_pages(spark: SparkSession, bad: DataFrame, folder: str) -> None:
+    """Write the pages that do not decode as table ``pages`` in `folder`, and their number per reason as ``counts``."""
+    bad.write.parquet(f"{folder}/pages")
+    recorded = spark.read.schema(bad.schema).parquet(f"{folder}/pages")
+    recorded.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("pages")).write.parquet(f"{folder}/counts")
 
 
-def read_klines(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_klines(spark: SparkSession, base_dir: str, bad_folder: str | None = None) -> DataFrame:
     """Typed rows of the landed 12-field kline pages, one per inner array.
 
-    Pages whose body does not decode are counted and recorded with a reason.
+    Pages whose body does not decode are listed and counted in `bad_folder`
+    (default: a new folder under ``spark.checkpoint.dir``).
     """
     kp = table(spark, base_dir, "kline_pages").filter(F.col("source") == "klines")
-    _quarantine(spark, pages.bad_pages(kp, pages.KLINE_FIELDS), "undecodable_kline_pages")
+    record_bad_pages(spark, pages.bad_pages(kp, pages.KLINE_FIELDS), bad_folder or work_dir(spark, "undecodable_kline_pages"))
     return pages.decode_klines(kp).drop("landed_at")
 
 
-def read_ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed bar rows of the landed 6-field OHLCV pages, one per inner array."""
+def read_ohlcv(spark: SparkSession, base_dir: str, bad_folder: str | None = None) -> DataFrame:
+    """Typed bar rows of the landed 6-field OHLCV pages, one per inner array; bad pages as in :func:`read_klines`."""
     kp = table(spark, base_dir, "kline_pages").filter(F.col("source") == "ohlcv")
-    _quarantine(spark, pages.bad_pages(kp, pages.OHLCV_FIELDS), "undecodable_ohlcv_pages")
+    record_bad_pages(spark, pages.bad_pages(kp, pages.OHLCV_FIELDS), bad_folder or work_dir(spark, "undecodable_ohlcv_pages"))
     return pages.decode_ohlcv(kp).drop("landed_at")
 
 
-def undecodable_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number of landed pages per source and reason whose body does not decode."""
-    kp = table(spark, base_dir, "kline_pages")
-    return pages.bad_pages(kp).groupBy("source", "reason").agg(F.count("*").alias("pages"))
-
-
 def merge_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """One bar per (symbol, interval, open_time) from pages of both formats, newest landing first."""
     rows = pages.decode_any(table(spark, base_dir, "kline_pages"))
@@ -107,7 +102,7 @@ def export_bars_with_indicators(
     files read back, so the result is exactly what was exported.
     """
     kp = table(spark, base_dir, "kline_pages").filter(F.col("source") == "klines")
-    _quarantine(spark, pages.bad_pages(kp, pages.KLINE_FIELDS), "export_skipped_pages")
+    record_bad_pages(spark, pages.bad_pages(kp, pages.KLINE_FIELDS), work_dir(spark, "export_skipped_pages"))
     rows = pages.decode_klines_raw_text(kp)
     text_fields = ["close_time", "quote_asset_volume", "number_of_trades", "taker_buy_base_volume",
                    "taker_buy_quote_volume", "ignore"]

@@ -13,7 +13,7 @@ from sparkbars import SERIES_KEYS
 from sparkbars.functions.columns import running, series_window
 from sparkbars.operators import backtest as bt
 from sparkbars.operators import signals as sg
-from sparkbars.plans.common import money, ratio, report_stats, tradable_bars
+from sparkbars.plans.common import money, ratio, report_stats, tradable_bars, work_dir
 
 K = list(SERIES_KEYS)
 SIG_INPUT = [*K, "open_time", "open", "high", "low", "close"]
@@ -40,19 +40,59 @@ def evaluate_strategy_stats(spark: SparkSession, base_dir: str, strategy: str, f
     return report_stats(bt.performance_summary(ledger), K)
 
 
-def evaluate_sma(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Statistics of the SMA 10/50 crossover per series, after fees."""
-    return evaluate_strategy_stats(spark, base_dir, "sma", 10, 50)
+def curve_report(ledger: DataFrame) -> DataFrame:
+    return bt.equity_curve(ledger).select(*K, "open_time", money("equity").alias("equity"))
 
 
-def evaluate_ema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Statistics of the EMA 10/50 crossover per series, after fees."""
-    return evaluate_strategy_stats(spark, base_dir, "ema", 10, 50)
+def trades_report(ledger: DataFrame) -> DataFrame:
+    return bt.trade_ledger(ledger).select(
+        *K,
+        "entry_time",
+        "exit_time",
+        "entry_price",
+        "exit_price",
+        money("pnl").alias("pnl"),
+        ratio("ret").alias("ret"),
+        money("profit").alias("profit"),
+    )
+
+
+LEDGER_COLUMNS = [
+    *K, "open_time", "walked", "sell", "equity", "entry_time", "entry_price", "exit_price", "pnl", "ret", "profit"
+]
+
 
+def full_report(
+    spark: SparkSession, base_dir: str, strategy: str, fast: int | None, slow: int | None, folder: str | None
+) -> DataFrame:
+    """Statistics per series; the equity curve and the closed trades are written beside them.
+
+    They go to the tables ``curve`` and ``trades`` in `folder`, which must not hold them yet
+    (default: a new folder under ``spark.checkpoint.dir``). All three come from one ledger,
+    which is computed once and kept there as ``ledger``.
+    """
+    folder = folder or work_dir(spark, f"{strategy}_backtest")
+    ledger = strategy_ledger(spark, base_dir, strategy, fast, slow).select(*LEDGER_COLUMNS)
+    ledger.write.parquet(f"{folder}/ledger")
+    ledger = spark.read.schema(ledger.schema).parquet(f"{folder}/ledger")
+    curve_report(ledger).write.parquet(f"{folder}/curve")
+    trades_report(ledger).write.parquet(f"{folder}/trades")
+    return report_stats(bt.performance_summary(ledger), K)
 
-def evaluate_alligator(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Statistics of the long-only Alligator strategy per series, after fees."""
-    return evaluate_strategy_stats(spark, base_dir, "alligator", None, None)
+
+def evaluate_sma(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Statistics, equity curve and trades of the SMA 10/50 crossover per series, after fees."""
+    return full_report(spark, base_dir, "sma", 10, 50, folder)
+
+
+def evaluate_ema(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Statistics, equity curve and trades of the EMA 10/50 crossover per series, after fees."""
+    return full_report(spark, base_dir, "ema", 10, 50, folder)
+
+
+def evaluate_alligator(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Statistics, equity curve and trades of the long-only Alligator strategy per series, after fees."""
+    return full_report(spark, base_dir, "alligator", None, None, folder)
 
 
 def performance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,8 +118,7 @@ def _sma_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def equity_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """SMA 10/50 equity on every bar but the last."""
-    curve = bt.equity_curve(_sma_ledger(spark, base_dir))
-    return curve.select(*K, "open_time", money("equity").alias("equity"))
+    return curve_report(_sma_ledger(spark, base_dir))
 
 
 def fills_and_fees(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,17 +142,7 @@ def holding_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trade_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed SMA 10/50 trades with fees."""
-    t = bt.trade_ledger(_sma_ledger(spark, base_dir))
-    return t.select(
-        *K,
-        "entry_time",
-        "exit_time",
-        "entry_price",
-        "exit_price",
-        money("pnl").alias("pnl"),
-        ratio("ret").alias("ret"),
-        money("profit").alias("profit"),
-    )
+    return trades_report(_sma_ledger(spark, base_dir))
 
 
 def _measured_curve(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -88,11 +88,16 @@ def config_win_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def auto_strategy_signals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each series' Sharpe-winning configuration and its flags on every bar."""
+def auto_strategy_signals(spark: SparkSession, base_dir: str, winners_table: str | None = None) -> DataFrame:
+    """Each series' Sharpe-winning configuration and its flags on every bar.
+
+    `winners_table` is a table recorded by :func:`select_best_strategy`; without it the
+    whole sweep runs first.
+    """
     configs = grid(spark, base_dir)
     bars = tradable_bars(spark, base_dir)
-    winners = best_by_sharpe(spark, base_dir).select(*K, "config_id")
+    winners = spark.read.parquet(winners_table) if winners_table else best_by_sharpe(spark, base_dir)
+    winners = winners.select(*K, "config_id")
     sig = sw.chosen_signals(bars, configs, winners)
     params = F.broadcast(sw.config_frame(spark, configs))
     return sig.join(params, "config_id").select(
@@ -128,12 +133,13 @@ AS_OF = dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc)
 
 
 def select_best_strategy(
-    spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF, days: int = 365, record: bool = True
+    spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF, days: int = 365, winners_table: str | None = None
 ) -> DataFrame:
     """Per series, the Sharpe winner over the lookback window and the best-return configuration.
 
-    The winners are recorded as a Parquet table, so later signal runs can adopt
-    them without rerunning the sweep.
+    The winners are recorded as the Parquet table `winners_table` (default: a new
+    one under ``spark.checkpoint.dir``), which :func:`auto_strategy_signals` adopts
+    without rerunning the sweep.
     """
     end = F.lit(as_of).cast("timestamp")
     bars = tradable_bars(spark, base_dir).filter(
@@ -144,12 +150,9 @@ def select_best_strategy(
     by_return = sw.pick_best(report, "total_return").select(
         *K, F.col("config_id").alias("return_config_id"), "total_return"
     )
-    out = by_sharpe.join(by_return, K)
-    if record:
-        path = work_dir(spark, "selected_strategies")
-        out.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    return out
+    path = winners_table or work_dir(spark, "selected_strategies")
+    by_sharpe.join(by_return, K).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Coarser timeframes built from 1-minute bars, with their lengths in milliseconds.
