@@ -19,9 +19,15 @@ from sparkbars.functions.columns import running, series_window, utc_date
 BLOCK_ROWS = 20_000
 
 
-def day_positions(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str = TIME_COL) -> DataFrame:
-    """Per series and UTC day (``_day``): positions of its first row and of the row after its last."""
-    days = df.groupBy(*keys, utc_date(order).alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
+def day_positions(
+    df: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str = TIME_COL, counted: Column | None = None
+) -> DataFrame:
+    """Per series and UTC day (``_day``): positions of its first row and of the row after its last.
+
+    Only rows for which `counted` holds take up a position (default: all).
+    """
+    rows = F.count(F.lit(1)) if counted is None else F.count_if(counted)
+    days = df.groupBy(*keys, utc_date(order).alias("_day")).agg(rows.alias("_rows"))
     end = F.sum("_rows").over(running(series_window(keys, "_day")))
     return days.withColumn("_end", end).withColumn("_start", F.col("_end") - F.col("_rows")).drop("_rows")
 
@@ -37,19 +43,21 @@ def with_day(df: DataFrame, days: DataFrame, keys: Sequence[str] = SERIES_KEYS,
 def in_blocks(
     df: DataFrame,
     compute: Callable[[DataFrame, list[str]], DataFrame],
-    before: int,
+    before: int | Column,
     keys: Sequence[str] = SERIES_KEYS,
     order: str = TIME_COL,
     rows: int = BLOCK_ROWS,
+    counted: Column | None = None,
 ) -> DataFrame:
     """Apply `compute` to blocks of about `rows` rows; the result is that of whole series.
 
     `compute` takes the rows and the keys of a block. It may look at `before`
     earlier rows and at the next one, and must keep one row per input row with
-    all its columns.
+    all its columns. `before` may depend on the keys. With `counted`, only rows for
+    which it holds make up the `before` rows, however many others lie between them.
     """
     block = F.floor(F.col("_start") / rows)
-    days = day_positions(df, keys, order).withColumn("_own", block)
+    days = day_positions(df, keys, order, counted).withColumn("_own", block)
     # A day also serves the blocks that start within `before` rows of its end, and the block before its own.
     last = F.greatest(F.col("_own"), F.floor((F.col("_end") + before) / rows))
     previous = F.coalesce(F.lag("_own").over(series_window(keys, "_day")), F.col("_own"))

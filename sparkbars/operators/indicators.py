@@ -7,11 +7,13 @@ indicators of one plan share a single exchange and a single sort.
 Moving sums use exact decimal running sums and a lag, which costs O(1) per row
 whatever the period (a sliding frame re-aggregates the whole frame per row).
 The recursive averages (EMA, SMMA, RSI) run in one Arrow-batched pandas pass
-per series, since Spark SQL has no recursive window function.
+per group, since Spark SQL has no recursive window function. They forget old
+values (:func:`ewm_memory`), so a long series can be cut into blocks for them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
@@ -124,6 +126,14 @@ def add_sma(
     return result.drop(*[f"_sum{n}" for n in periods], *[f"_sum{n}_flat" for n in periods])
 
 
+def ewm_memory(alpha: float) -> int:
+    """How many values an average of weight `alpha` remembers.
+
+    Older ones together weigh less than 2**-64, which a double cannot show.
+    """
+    return math.ceil(45 / alpha)
+
+
 def _ewm_kernel(order: str, specs: list[tuple[str, str, float]], out_fields: list[str]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
@@ -148,8 +158,8 @@ def add_ewm(
     ``w = (1 - alpha)**(k + 1)``, and an input equal to the average leaves it
     exactly unchanged. All outputs of one series come from one pass.
 
-    The pass holds one series in executor memory; select only the needed
-    columns before calling it.
+    The pass holds one group in executor memory: cut long series into blocks
+    (``blocks.in_blocks``) and select only the needed columns before calling it.
     """
     specs = [(s, d, float(a)) for s, d, a in specs]
     fields = list(df.schema.fields) + [T.StructField(d, T.DoubleType(), True) for _, d, _ in specs]
@@ -186,6 +196,8 @@ def add_smma(
 
 # The Alligator's three lines: (name, smoothing period, delay in bars).
 ALLIGATOR_LINES = (("jaw", 13, 8), ("teeth", 8, 5), ("lips", 5, 3))
+# Bars that the lines, their slopes and the trend of the bar before depend on.
+ALLIGATOR_MEMORY = max(ewm_memory(1 / p) + d for _, p, d in ALLIGATOR_LINES) + 2
 
 
 def add_alligator_lines(
@@ -321,6 +333,7 @@ def add_rsi(
 
 __all__ = [
     "ALLIGATOR_LINES",
+    "ALLIGATOR_MEMORY",
     "PERIOD_DECIMAL",
     "PRICE_DECIMAL",
     "SUM_DECIMAL",
@@ -339,6 +352,7 @@ __all__ = [
     "add_smma",
     "add_true_range",
     "add_vwap",
+    "ewm_memory",
     "lag_sum",
     "mean_from_sum",
     "median_price",

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from sparkbars import SERIES_KEYS, TIME_COL
 from sparkbars.functions.columns import running, series_window
+from sparkbars.operators.blocks import in_blocks
 from sparkbars.operators.indicators import (
+    ALLIGATOR_MEMORY,
     PERIOD_DECIMAL,
     add_alligator_lines,
     add_ema,
     add_exact_sums,
+    ewm_memory,
     mean_from_sum,
+    median_price,
 )
 
 STRATEGIES = ("sma", "ema", "alligator")
@@ -220,6 +224,27 @@ def strategy_signals(
     return maker(df, fast, slow, keys=keys, order=order).withColumn("tradable_extra", F.lit(True))
 
 
+def signals_in_blocks(
+    df: DataFrame,
+    strategy: str,
+    fast: int | None = None,
+    slow: int | None = None,
+    keys: Sequence[str] = SERIES_KEYS,
+    order: str = TIME_COL,
+) -> DataFrame:
+    """:func:`strategy_signals`, with long series cut into blocks that many tasks share."""
+    name = check_strategy(strategy)
+    slow = 50 if slow is None else int(slow)
+    before, counted = {
+        "sma": (slow, None),
+        "ema": (ewm_memory(2 / (slow + 1)) + 1, F.col("close").isNotNull()),
+        "alligator": (ALLIGATOR_MEMORY, median_price().isNotNull()),
+    }[name]
+    return in_blocks(
+        df, lambda block, block_keys: strategy_signals(block, name, fast, slow, block_keys, order), before, keys, order, counted=counted
+    )
+
+
 def last_closed(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str = TIME_COL) -> DataFrame:
     """The second-to-last bar of each series: the newest one known to be closed."""
     w = series_window(keys, F.col(order).desc())
@@ -237,6 +262,7 @@ __all__ = [
     "ema_cross",
     "exact_cross_sign",
     "last_closed",
+    "signals_in_blocks",
     "sma_cross",
     "strategy_signals",
 ]

@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from sparkbars import SERIES_KEYS, TIME_COL
 from sparkbars.functions.columns import series_window
 from sparkbars.operators import backtest as bt
+from sparkbars.operators.blocks import in_blocks
 from sparkbars.operators.indicators import (
     ALLIGATOR_LINES,
+    ALLIGATOR_MEMORY,
     PERIOD_DECIMAL,
     WINDOW_DECIMAL,
     add_ewm,
     add_exact_sums,
+    ewm_memory,
     median_price,
 )
 from sparkbars.operators.signals import STRATEGIES, alligator_flags, cross_flags
@@ -89,9 +92,21 @@ def _signal_table(
     sma_periods = sorted({p for c in configs if c.strategy == "sma" for p in (c.fast, c.slow)})
     ema_spans = sorted({p for c in configs if c.strategy == "ema" for p in (c.fast, c.slow)})
     use_alligator = any(c.strategy == "alligator" for c in configs)
-    w = series_window(keys, order)
+    before = max([ALLIGATOR_MEMORY, *sma_periods, *(ewm_memory(2.0 / (n + 1.0)) for n in ema_spans)]) + 1
+
+    def compute(block: DataFrame, block_keys: list[str]) -> DataFrame:
+        return _indicators(block, sma_periods, ema_spans, use_alligator, block_keys, order)
+
+    known = F.col("close").isNotNull() & median_price().isNotNull()
+    base = in_blocks(bars.select(*keys, order, "open", "high", "low", "close"), compute, before, keys, order, counted=known)
+    keep = [*keys, order, "close", "next_open", "_S", "_pS", "_E", "_pE", "long_entry", "long_exit", "_lines_ok"]
+    return base.select(*keep), sma_periods, ema_spans
 
-    base = bars.select(*keys, order, "open", "high", "low", "close")
+
+def _indicators(
+    base: DataFrame, sma_periods: list[int], ema_spans: list[int], use_alligator: bool, keys: Sequence[str], order: str
+) -> DataFrame:
+    w = series_window(keys, order)
     specs = [("close", f"_ema{n}", 2.0 / (n + 1.0)) for n in ema_spans]
     if use_alligator:
         base = base.withColumn("median_price", median_price())
@@ -114,11 +129,9 @@ def _signal_table(
         base = base.withColumn("_E", F.array(*[F.col(f"_ema{n}") for n in ema_spans]))
     else:
         base = base.withColumn("_E", F.array().cast("array<double>"))
-    base = base.withColumns(
+    return base.withColumns(
         {"_pS": F.lag("_S").over(w), "_pE": F.lag("_E").over(w), "next_open": F.lead("open").over(w)}
     )
-    keep = [*keys, order, "close", "next_open", "_S", "_pS", "_E", "_pE", "long_entry", "long_exit", "_lines_ok"]
-    return base.select(*keep), sma_periods, ema_spans
 
 
 def config_table(configs: Sequence[Config], sma_periods: list[int], ema_spans: list[int]) -> list[dict]:

@@ -7,6 +7,7 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from sparkbars.sources.klines import bars_from_klines, normalize_klines
 
 K = list(SERIES_KEYS)
 BAR = [*K, "open_time", "open", "high", "low", "close", "volume"]
+EMA_50_MEMORY = ind.ewm_memory(2 / 51) + 1
 
 
 def normalize_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,25 +87,44 @@ def sma(spark: SparkSession, base_dir: str) -> DataFrame:
 def ema(spark: SparkSession, base_dir: str) -> DataFrame:
     """EMA 20 and 50 of close, started at the first close."""
     src = bars(spark, base_dir).select(*K, "open_time", "close")
-    return ind.add_ema(src, [20, 50]).select(*K, "open_time", "close", "ema_20", "ema_50")
+    averaged = in_blocks(
+        src, lambda block, keys: ind.add_ema(block, [20, 50], keys=keys), EMA_50_MEMORY, counted=F.col("close").isNotNull()
+    )
+    return averaged.select(*K, "open_time", "close", "ema_20", "ema_50")
 
 
 def smma(spark: SparkSession, base_dir: str) -> DataFrame:
     """SMMA 13, 8 and 5 of the median price, undelayed."""
     src = bars(spark, base_dir).select(*K, "open_time", ind.median_price().alias("median_price"))
-    return ind.add_smma(src, [13, 8, 5]).select(*K, "open_time", "smma_13", "smma_8", "smma_5")
+    averaged = in_blocks(
+        src, lambda block, keys: ind.add_smma(block, [13, 8, 5], keys=keys), ind.ewm_memory(1 / 13),
+        counted=F.col("median_price").isNotNull(),
+    )
+    return averaged.select(*K, "open_time", "smma_13", "smma_8", "smma_5")
 
 
 def indicator_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bars with SMA 20/50 and EMA 20/50 of close."""
-    with_ema = ind.add_ema(bars(spark, base_dir).select(*BAR), [20, 50])
-    return ind.add_sma(with_ema, [20, 50]).select(*BAR, "sma_20", "sma_50", "ema_20", "ema_50")
+    return _averages(bars(spark, base_dir).select(*BAR)).select(*BAR, "sma_20", "sma_50", "ema_20", "ema_50")
+
+
+def _averages(src: DataFrame) -> DataFrame:
+    """SMA 20/50, EMA 20/50 and ATR 14."""
+
+    def compute(block: DataFrame, keys: list[str]) -> DataFrame:
+        return ind.add_atr(ind.add_sma(ind.add_ema(block, [20, 50], keys=keys), [20, 50], keys=keys), 14, keys)
+
+    return in_blocks(src, compute, EMA_50_MEMORY, counted=F.col("close").isNotNull())
+
+
+def _in_alligator_blocks(src: DataFrame, compute: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    return in_blocks(src, compute, ind.ALLIGATOR_MEMORY, counted=ind.median_price().isNotNull())
 
 
 def alligator_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jaw, teeth and lips of every bar."""
     src = bars(spark, base_dir).select(*K, "open_time", "high", "low")
-    return ind.add_alligator_lines(src).select(*K, "open_time", "median_price", "jaw", "teeth", "lips")
+    return _in_alligator_blocks(src, ind.add_alligator_lines).select(*K, "open_time", "median_price", "jaw", "teeth", "lips")
 
 
 def true_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,10 +143,9 @@ def atr(spark: SparkSession, base_dir: str) -> DataFrame:
 def indicator_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each series' newest bar with SMA 20/50, EMA 20/50 and ATR 14 computed over the whole series."""
     src = bars(spark, base_dir).select(*BAR)
-    full = ind.add_atr(ind.add_sma(ind.add_ema(src, [20, 50]), [20, 50]), 14)
     w = series_window(K, F.col("open_time").desc())
     return (
-        full.withColumn("_r", F.row_number().over(w))
+        _averages(src).withColumn("_r", F.row_number().over(w))
         .filter(F.col("_r") == 1)
         .select(*K, "open_time", "close", "sma_20", "sma_50", "ema_20", "ema_50", "atr_14")
     )
@@ -135,10 +155,12 @@ def tradable_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether a signal on each bar could fill at the next open (and, for the
     Alligator, whether all three lines exist)."""
     src = bars(spark, base_dir).select(*K, "open_time", "open", "high", "low")
-    lined = ind.add_alligator_lines(src)
-    w = series_window(K, "open_time")
-    nxt = F.lead("open").over(w)
-    staged = lined.withColumn("next_open", nxt)
+
+    def compute(block: DataFrame, keys: list[str]) -> DataFrame:
+        next_open = F.lead("open").over(series_window(keys, "open_time"))
+        return ind.add_alligator_lines(block, keys).withColumn("next_open", next_open)
+
+    staged = _in_alligator_blocks(src, compute)
     tradable = F.coalesce(F.col("next_open") > 0, F.lit(False))
     lines_ok = F.col("jaw").isNotNull() & F.col("teeth").isNotNull() & F.col("lips").isNotNull()
     return staged.select(
@@ -153,7 +175,10 @@ def tradable_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 def rsi(spark: SparkSession, base_dir: str) -> DataFrame:
     """RSI 14 with SMMA-smoothed gains and losses."""
     src = bars(spark, base_dir).select(*K, "open_time", "close")
-    return ind.add_rsi(src, 14).select(*K, "open_time", "rsi_14")
+    rated = in_blocks(
+        src, lambda block, keys: ind.add_rsi(block, 14, keys), ind.ewm_memory(1 / 14) + 1, counted=F.col("close").isNotNull()
+    )
+    return rated.select(*K, "open_time", "rsi_14")
 
 
 def bollinger_bands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,7 +212,7 @@ def sma_cross_signals(spark: SparkSession, base_dir: str, fast: int = 10, slow:
 def ema_cross_signals(spark: SparkSession, base_dir: str, fast: int = 10, slow: int = 50) -> DataFrame:
     """EMA 10/50 crossover flags on every bar."""
     src = bars(spark, base_dir).select(*K, "open_time", "open", "close")
-    return sg.ema_cross(src, fast, slow).select(
+    return sg.signals_in_blocks(src, "ema", fast, slow).select(
         *K, "open_time", "close", "next_open", "ema_fast", "ema_slow", "signal_long", "signal_exit"
     )
 
@@ -198,28 +223,29 @@ def _alligator_src(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alligator_regime(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trend and slope states of the Alligator lines."""
-    return sg.alligator_regime(_alligator_src(spark, base_dir)).select(
+    return _in_alligator_blocks(_alligator_src(spark, base_dir), sg.alligator_regime).select(
         *K, "open_time", "jaw", "teeth", "lips", "up_trend", "up_slope", "down_trend", "down_slope"
     )
 
 
 def alligator_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long and short entries on the first bar of a new trend."""
-    return sg.alligator_flags(_alligator_src(spark, base_dir)).select(
+    return _in_alligator_blocks(_alligator_src(spark, base_dir), sg.alligator_flags).select(
         *K, "open_time", "close", "long_entry", "short_entry"
     )
 
 
 def alligator_exits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long and short exits, true while the condition holds."""
-    return sg.alligator_flags(_alligator_src(spark, base_dir)).select(
+    return _in_alligator_blocks(_alligator_src(spark, base_dir), sg.alligator_flags).select(
         *K, "open_time", "close", "long_exit", "short_exit"
     )
 
 
 def alligator_position(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long, flat or short state after each bar."""
-    return sg.alligator_position(_alligator_src(spark, base_dir)).select(
+    flagged = _in_alligator_blocks(_alligator_src(spark, base_dir), sg.alligator_flags)
+    return sg.alligator_position(flagged).select(
         *K, "open_time", "long_entry", "short_entry", "long_exit", "short_exit", "position"
     )
 
@@ -229,7 +255,7 @@ def strategy_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     src = _alligator_src(spark, base_dir)
     parts = []
     for name in sg.STRATEGIES:
-        s = sg.strategy_signals(src, name)
+        s = sg.signals_in_blocks(src, name)
         parts.append(
             s.select(*K, F.lit(name).alias("strategy"), "open_time", "signal_long", "signal_exit", "next_open")
         )

@@ -30,7 +30,9 @@ def strategy_ledger(
 ) -> DataFrame:
     """Per-row ledger of one strategy on every series."""
     src = tradable_bars(spark, base_dir).select(*SIG_INPUT)
-    sig = sg.strategy_signals(src, strategy, fast, slow)
+    # Windows of the SMA share their shuffle with the accounting; recursive averages run in blocks.
+    make = sg.strategy_signals if sg.check_strategy(strategy) == "sma" else sg.signals_in_blocks
+    sig = make(src, strategy, fast, slow)
     cols = [*K, "open_time", "close", "next_open", "signal_long", "signal_exit", "tradable_extra"]
     return bt.simulate_long_only(sig.select(*cols), initial_equity, fee_rate)
 
@@ -239,7 +241,7 @@ def short_side_evaluation(spark: SparkSession, base_dir: str, fee_rate: float =
     """
     src = tradable_bars(spark, base_dir).select(*SIG_INPUT)
     w = series_window(K, "open_time")
-    pos = sg.alligator_position(src).withColumn("next_open", F.lead("open").over(w))
+    pos = sg.alligator_position(sg.signals_in_blocks(src, "alligator")).withColumn("next_open", F.lead("open").over(w))
     prev = F.coalesce(F.lag("position").over(w), F.lit(0))
     staged = pos.withColumn("_change", (F.col("position") != prev).cast("int"))
     staged = staged.withColumn("_run", F.sum("_change").over(running(w)))

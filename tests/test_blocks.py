@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sparkbars.operators import indicators as ind
 from sparkbars.operators import signals as sg
@@ -39,6 +40,25 @@ CASES = {
 }
 
 
+RECURSIVE = {
+    "ema": (lambda df, keys: ind.add_ema(df, [2, 5], keys=keys), ind.ewm_memory(2 / 6), "close"),
+    "rsi": (lambda df, keys: ind.add_rsi(df, 3, keys), ind.ewm_memory(1 / 3) + 1, "close"),
+    "cross": (lambda df, keys: sg.ema_cross(df, 2, 5, keys=keys), ind.ewm_memory(2 / 6) + 1, "close"),
+    "alligator": (sg.alligator_flags, ind.ALLIGATOR_MEMORY, "high"),
+}
+
+
+@pytest.mark.parametrize("name", RECURSIVE)
+def test_recursive_averages_forget_what_lies_before_their_block(spark, name):
+    compute, before, needed = RECURSIVE[name]
+    closes = [10.0 + (i * i) % 7 + i % 11 if i % 300 < 200 else 12.5 for i in range(1500)]
+    bars = made_up_bars(spark, closes, "3h")
+    bars = bars.withColumn(needed, F.when(~F.dayofyear("open_time").between(60, 90), F.col(needed)))  # a month without values
+    whole = compute(bars, KEYS)
+    cut = in_blocks(bars, compute, before, rows=50, counted=F.col(needed).isNotNull())
+    pd.testing.assert_frame_equal(rows_of(cut.select(whole.columns)), rows_of(whole), rtol=1e-12)
+
+
 @pytest.mark.parametrize("name", CASES)
 @pytest.mark.parametrize("rows", [1, 7, 1000])
 def test_blocks_give_the_result_of_whole_series(spark, name, rows):
