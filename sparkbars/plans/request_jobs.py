@@ -8,17 +8,22 @@ window, so each request reads only the bars it asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sparkbars.functions.columns import nan_to_null
+from sparkbars.functions.columns import nan_to_null, price_decimal, running, series_window
 from sparkbars.operators import backtest as bt
-from sparkbars.operators import sweep as sw
-from sparkbars.operators.signals import STRATEGIES
-from sparkbars.plans.common import report_stats, table, tradable_bars, work_dir
+from sparkbars.operators.blocks import in_blocks
+from sparkbars.operators.indicators import PERIOD_DECIMAL, SUM_DECIMAL, WINDOW_DECIMAL, ewm_memory
+from sparkbars.operators.signals import STRATEGIES, cross_flags, signals_in_blocks
+from sparkbars.plans.common import report_stats, table, work_dir
 from sparkbars.sources import files
+from sparkbars.sources.klines import bars_from_klines
 
 PARAM_FIELDS = ["symbol", "interval", "start", "end", "strategy", "fast", "slow", "e0", "fee"]
+SETTINGS = ["param", "strategy", "fast", "slow", "_e0", "_fee"]
 
 
 def normalized_requests(requests: DataFrame) -> DataFrame:
@@ -47,6 +52,86 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def param_key() -> Column:
+    """A request's parameters as one text; equal for equal parameters only."""
+    exact = [F.unix_micros(c) if c in ("start", "end") else F.col(c) for c in PARAM_FIELDS]
+    return F.to_json(F.array(*[c.cast("string") for c in exact]))
+
+
+def requested_bars(spark: SparkSession, base_dir: str, wanted: DataFrame) -> DataFrame:
+    """The bars of each parameter set, with its strategy, periods, equity and fee.
+
+    Landed rows outside the requested series and times go before anything is deduplicated.
+    """
+    spans = wanted.groupBy("symbol", "interval").agg(
+        F.unix_millis(F.min("start")).alias("_from"), F.unix_millis(F.max("end")).alias("_to")
+    )
+    landed = table(spark, base_dir, "klines")
+    asked = landed.join(spans, ["symbol", "interval"]).filter(F.col("open_time").between(F.col("_from"), F.col("_to")))
+    bars = bars_from_klines(asked.select(landed.columns)).filter(F.col("close").isNotNull())
+    bars = bars.select("symbol", "interval", "open_time", "open", "high", "low", "close")
+    matched = bars.join(wanted, ["symbol", "interval"]).filter(F.col("open_time").between(F.col("start"), F.col("end")))
+    return matched.select(*SETTINGS, "open_time", "open", "high", "low", "close")
+
+
+def request_signals(bars: DataFrame) -> DataFrame:
+    """Flags of every parameter set's own strategy and periods; any number of periods may occur."""
+    alligator = signals_in_blocks(bars.filter("strategy = 'alligator'"), "alligator", keys=["param"])
+    parts = [sma_flags(bars.filter("strategy = 'sma'")), ema_flags(bars.filter("strategy = 'ema'")), alligator]
+    columns = ["param", "_e0", "_fee", "open_time", "close", "next_open", "signal_long", "signal_exit"]
+    parts = [p.select(*columns, F.col("tradable_extra") if p is alligator else F.lit(True).alias("tradable_extra")) for p in parts]
+    return parts[0].unionAll(parts[1]).unionAll(parts[2])
+
+
+def sma_flags(bars: DataFrame) -> DataFrame:
+    """SMA crossovers whose periods stand in the columns fast and slow; closes are not NULL.
+
+    A window's sum is the running sum less the one `fast` or `slow` bars earlier. Each running
+    sum is handed on to the rows that need it, by their number, so a row costs the same for any period.
+    """
+    w = series_window(["param"], "open_time")
+    numbered = bars.withColumns(
+        {"_at": F.row_number().over(w), "_sum": F.sum(price_decimal("close")).over(running(w)).cast(SUM_DECIMAL),
+         "next_open": F.lead("open").over(w)}
+    )
+    own = F.struct(*SETTINGS[1:], "open_time", "close", "next_open", "_sum")
+    handed = numbered.select("param", "_sum", own.alias("_own"), F.posexplode(
+        F.array(F.col("_at"), F.col("_at") + F.col("fast"), F.col("_at") + F.col("slow"))).alias("_use", "_at"))
+    met = handed.groupBy("param", "_at").agg(
+        *[F.max(F.when(F.col("_use") == use, F.col(c))).alias(name)
+          for use, c, name in ((0, "_own", "_row"), (1, "_sum", "_before_fast"), (2, "_sum", "_before_slow"))]
+    ).filter(F.col("_row").isNotNull()).select("param", "_at", "_row.*", "_before_fast", "_before_slow")
+
+    def window_sum(before: str) -> Column:
+        return (F.col("_sum") - F.coalesce(before, F.lit(0).cast(SUM_DECIMAL))).cast(WINDOW_DECIMAL)
+
+    # Compared as sum_fast * slow with sum_slow * fast, without rounding, so equal means never cross.
+    apart = F.signum(window_sum("_before_fast") * F.col("slow").cast(PERIOD_DECIMAL)
+                     - window_sum("_before_slow") * F.col("fast").cast(PERIOD_DECIMAL))
+    compared = met.withColumn("_apart", F.when(F.col("_at") >= F.col("slow"), apart))
+    return compared.withColumns(cross_flags(F.col("_apart"), F.lag("_apart").over(w)))
+
+
+def ema_flags(bars: DataFrame) -> DataFrame:
+    """EMA crossovers whose periods stand in the columns fast and slow."""
+
+    def averaged(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("open_time", ignore_index=True)
+        fast, slow = (block["close"].ewm(span=block[c].iat[0], adjust=False).mean() for c in ("fast", "slow"))
+        return block.assign(_apart=fast - slow)
+
+    def compute(block: DataFrame, keys: list[str]) -> DataFrame:
+        w = series_window(keys, "open_time")
+        schema = StructType([*block.schema.fields, StructField("_apart", DoubleType())])
+        crossed = block.groupBy(*keys).applyInPandas(averaged, schema)
+        flags = cross_flags(F.col("_apart"), F.lag("_apart").over(w))
+        return crossed.withColumns({**flags, "next_open": F.lead("open").over(w)})
+
+    # The memory of the slow average depends on the request, so its period is a key too.
+    memory = F.ceil(ewm_memory(1) * (F.col("slow") + 1) / 2) + 1
+    return in_blocks(bars, compute, memory, keys=["param", "slow"])
+
+
 def backtest_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate every request and report the strategy's statistics for the valid ones.
 
@@ -55,33 +140,13 @@ def backtest_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     req = normalized_requests(table(spark, base_dir, "run_requests"))
     valid = req.filter(F.col("reason").isNull())
-    configs = distinct_configs(valid)
-    lookup = F.broadcast(sw.config_frame(spark, configs)).select(
-        "config_id", "strategy", F.coalesce("fast", F.lit(0)).alias("_f"), F.coalesce("slow", F.lit(0)).alias("_s")
-    )
-    params = valid.select(*PARAM_FIELDS).distinct().withColumn("param", F.struct(*PARAM_FIELDS))
-    params = params.join(
-        lookup,
-        (params["strategy"] == lookup["strategy"])
-        & (F.coalesce(params["fast"], F.lit(0)) == lookup["_f"])
-        & (F.coalesce(params["slow"], F.lit(0)) == lookup["_s"]),
-    ).select("param", "config_id")
-
-    bars = tradable_bars(spark, base_dir).select("symbol", "interval", "open_time", "open", "high", "low", "close")
-    p = params.select("param", "config_id", F.col("param.symbol").alias("_sym"), F.col("param.interval").alias("_int"),
-                      F.col("param.start").alias("_start"), F.col("param.end").alias("_end"))
-    joined = bars.join(
-        p,
-        (bars["symbol"] == p["_sym"]) & (bars["interval"] == p["_int"])
-        & bars["open_time"].between(p["_start"], p["_end"]),
-    ).select("param", "open_time", "open", "high", "low", "close")
-
-    sig = sw.chosen_signals(joined, configs, params, keys=["param"])
-    sig = sig.withColumns({"_e0": F.col("param.e0"), "_fee": F.col("param.fee")})
+    wanted = valid.select(*PARAM_FIELDS).distinct().withColumn("param", param_key())
+    wanted = wanted.withColumnsRenamed({"e0": "_e0", "fee": "_fee"})
+    sig = request_signals(requested_bars(spark, base_dir, wanted))
     ledger = bt.simulate_long_only(sig, "_e0", "_fee", keys=["param"])
     stats = report_stats(bt.performance_summary(ledger, "_e0", keys=["param"]), ["param"])
 
-    keyed = req.withColumn("param", F.struct(*PARAM_FIELDS))
+    keyed = req.withColumn("param", param_key())
     out = keyed.join(stats, "param", "left").withColumn(
         "reason", F.coalesce(F.col("reason"), F.when(F.col("final_equity").isNull(), F.lit("fewer than 2 bars")))
     )
@@ -104,20 +169,3 @@ def backtest_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{saved}/rejected"
     )
     return back.drop("reason")
-
-
-def distinct_configs(valid: DataFrame, max_configs: int = sw.MAX_CONFIGS) -> list[sw.Config]:
-    """The distinct (strategy, fast, slow) of valid requests as numbered configurations.
-
-    This is a parameter list, bounded by `max_configs`, not data: requests that
-    share periods share one configuration.
-    """
-    combos = valid.select("strategy", "fast", "slow").distinct()
-    rows = combos.limit(max_configs + 1).collect()
-    if len(rows) > max_configs:
-        raise ValueError(f"requests use more than {max_configs} distinct strategy configurations")
-
-    def order(r):
-        return (r["strategy"], r["fast"] or 0, r["slow"] or 0)
-
-    return [sw.Config(i, r["strategy"], r["fast"], r["slow"]) for i, r in enumerate(sorted(rows, key=order))]
