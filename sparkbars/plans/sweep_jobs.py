@@ -195,21 +195,25 @@ def tradable_bars_of_interval(spark: SparkSession, base_dir: str, interval: str)
 
 
 def walk_forward_selection(spark: SparkSession, base_dir: str, period_days: int = 30) -> DataFrame:
-    """Pick the Sharpe winner of each trailing period and trade it in the next one.
+    """Pick the Sharpe winner of each trailing period and trade it in the next one."""
+    return walk_forward(tradable_bars(spark, base_dir), grid(spark, base_dir), period_days)
 
-    Periods are consecutive `period_days` blocks from the Unix epoch (UTC).
-    Every configuration is scored on each period on its own (indicators warm
-    up inside the period); the winner of period p is then scored out of sample
-    on period p + 1, and those out-of-sample returns are chained per series
-    into a compounded equity that switches strategies over time.
+
+def walk_forward(bars: DataFrame, configs: list[sw.Config], period_days: int = 30) -> DataFrame:
+    """Score every configuration per period, and chain each winner's result in the period after.
+
+    Periods are consecutive `period_days` blocks from the Unix epoch (UTC). Indicators
+    and signals run on across periods; the accounting starts anew, flat, in each one. The
+    winner of period p is scored out of sample on period p + 1, and those returns are
+    chained per series into a compounded equity that switches strategies over time.
     """
-    configs = grid(spark, base_dir)
     period_ms = period_days * 86_400_000
-    bars = tradable_bars(spark, base_dir).withColumn(
+    keys = [*K, "period_id"]
+    signals = sw.sweep_signals(bars, configs).withColumn(
         "period_id", F.floor(F.unix_millis("open_time") / F.lit(period_ms)).cast("long")
     )
-    keys = [*K, "period_id"]
-    stats = sw.sweep_stats(bars, configs, keys=keys)
+    ledger = bt.simulate_long_only(signals, keys=[*keys, "config_id"])
+    stats = bt.performance_summary(ledger, keys=[*keys, "config_id"])
     winners = sw.pick_best(stats, "sharpe_approx", keys=keys).select(
         *K,
         (F.col("period_id") + 1).alias("period_id"),
@@ -220,7 +224,7 @@ def walk_forward_selection(spark: SparkSession, base_dir: str, period_days: int
     traded = winners.join(oos, [*keys, "config_id"])
     w = series_window(K, "period_id")
     chained = traded.withColumn("equity", bt.DEFAULT_EQUITY * F.product(1.0 + F.col("total_return")).over(running(w)))
-    params = F.broadcast(sw.config_frame(spark, configs))
+    params = F.broadcast(sw.config_frame(bars.sparkSession, configs))
     return chained.join(params, "config_id").select(
         *K,
         F.timestamp_millis(F.col("period_id") * F.lit(period_ms)).alias("period_start"),
