@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.llm.tables import save, whole_text
+from sparkbars.plans.common import work_dir
 from sparkbars.sources.klines import read_table
 
 BITS = 7  # grid cells per dimension: 2 ** BITS
@@ -98,25 +99,38 @@ def assign_shards(rows: DataFrame, cells: Sequence[Column], order: Sequence[str]
     )
 
 
-def write_shards(documents: DataFrame, assigned: DataFrame, path: str, id_column: str = "doc_id") -> None:
-    """Write whole documents as one folder per shard, each file sorted along the curve."""
-    placed = documents.join(assigned.select(id_column, "shard", "slot"), id_column)
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(placed: DataFrame, path: str) -> DataFrame:
+    """Write rows placed by :func:`assign_shards` with all their columns, one folder per shard, and read them back.
+
+    Each file is sorted along the curve. The rows are already dealt out in runs along it, so
+    they are not moved again, and a task writes to few shards.
+    """
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return placed.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def shard_documents(documents: DataFrame, path: str, shards: int = 40) -> DataFrame:
+    """Write whole documents in `shards` shards along a curve over source, language and size.
+
+    `documents` has doc_id, text, lang and source; other columns go along. Returns the rows
+    as read from the files in `path`, with `curve`, `shard` and `slot`.
+    """
+    size = (F.octet_length(whole_text()) + ROW_OVERHEAD).cast("long")
+    cells = [category_cell(F.col("source")), category_cell(F.col("lang")), size_cell(size)]
+    rows = documents.withColumn("_tie", F.crc32(whole_text().cast("binary")))
+    return write_shards(assign_shards(rows, cells, ["_tie", "doc_id"], shards).drop("_tie"), path)
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents in 40 shards along a curve over source, language and size."""
+    """Write all documents in 40 shards; returns the place, size and checksum of each as its file holds it."""
     text = whole_text()
-    rows = read_table(spark, sf_dir, "documents").select(
+    return shard_documents(read_table(spark, sf_dir, "documents"), work_dir(spark, "shards")).select(
         "doc_id",
-        "lang",
-        "source",
         (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-    )
-    cells = [category_cell(F.col("source")), category_cell(F.col("lang")), size_cell(F.col("size"))]
-    placed = assign_shards(rows, cells, ["text_crc32", "doc_id"], shards=40)
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "curve",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve",
     )

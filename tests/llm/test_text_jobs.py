@@ -137,6 +137,18 @@ def test_shards_are_level_and_slots_have_no_gaps(odd):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shard_files_hold_every_row_whole(spark, odd, tmp_path):
+    path = str(tmp_path / "shards")
+    hilbert_shards.shard_documents(odd, path, shards=5)
+    written = spark.read.parquet(path)
+    assert Counter(map(tuple, written.select(odd.columns).collect())) == Counter(map(tuple, odd.collect()))
+    slots = defaultdict(list)
+    for r in written.collect():
+        slots[r.shard].append(r.slot)
+    assert sorted(map(len, slots.values())) == [2, 2, 2, 3, 3]
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_curve_visits_every_cell_by_single_steps():
     for dims, bits in ((2, 4), (3, 3)):
         cells = np.array(list(itertools.product(range(1 << bits), repeat=dims)))
