@@ -111,7 +111,7 @@ def compare_block(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
     _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = held[column] > 1
     owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
-    common = np.zeros((n, n), dtype=np.float32)
+    common = np.zeros((n, n))  # doubles, or pairs at exactly the threshold are lost to rounding
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     width = max(1, 8_000_000 // n)

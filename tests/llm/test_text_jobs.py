@@ -122,6 +122,13 @@ def test_near_copies_in_many_blocks_keep_every_link(spark, monkeypatch):
     assert {r.doc_id: (r.class_id, r.n_links) for r in near_copies.find_near_copies(frame).collect()} == brute_near_copies(dict(rows))
 
 
+def test_pairs_at_exactly_the_threshold_are_linked(spark):
+    words = [f"w{i}" for i in range(19)]
+    rows = [(1, " ".join(words[:16])), (2, " ".join(words))]  # 12 shingles of 15 in common
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.class_id, r.n_links) for r in near_copies.find_near_copies(frame).collect()} == {1: (1, 1), 2: (1, 1)}
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.root for r in components(edges).collect()} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
