@@ -180,6 +180,18 @@ def test_sampled_tokens_follow_the_targets(spark):
     assert abs(held["a"] / sum(held.values()) - 0.5) < 0.03
 
 
+@pytest.mark.parametrize("here", [100_000, 0])
+def test_every_source_keeps_its_own_target(spark, monkeypatch, here):
+    monkeypatch.setattr(raking, "MAX_CELLS_HERE", here)
+    rows = [(i, "word " * (8 if i % 250 else 4), "en" if i % 3 else "fr", f"s{i % 250}") for i in range(1500)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    # s0 holds the fewest tokens of 250 sources.
+    mixed = raking.sample_mix(frame, {"source": {"s0": 0.5, "s1": 0.5}}).groupBy("source").agg(F.sum(F.col("tokens") * F.col("rate")).alias("t"))
+    held = {r.source: r.t for r in mixed.collect()}
+    assert len(held) == 250 and held["s0"] > 0
+    assert held["s0"] == pytest.approx(held["s1"], rel=1e-4) == pytest.approx(sum(held.values()) / 2, rel=1e-4)
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(odd):
     model = piece_transducer.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
