@@ -192,6 +192,15 @@ def test_every_source_keeps_its_own_target(spark, monkeypatch, here):
     assert held["s0"] == pytest.approx(held["s1"], rel=1e-4) == pytest.approx(sum(held.values()) / 2, rel=1e-4)
 
 
+def test_a_stray_row_does_not_lower_the_rates_of_others(spark):
+    rows = [(i, "word " * 20, "en", "ab"[i % 2]) for i in range(4000)] + [(4000, "word " * 20, "en", "stray")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for targets in (None, {"source": {"a": 0.4975, "b": 0.4975, "stray": 0.005}}, {"source": {"a": 0.5, raking.OTHER: 0.5}}):
+        mixed = raking.sample_mix(frame, targets).groupBy("source").agg(F.min("rate").alias("rate"), F.max("deviation").alias("deviation")).collect()
+        assert len(mixed) == 3 and all(r.rate > 0.99 for r in mixed)
+        assert mixed[0].deviation == pytest.approx(0.00475 if targets and "stray" in targets["source"] else 0, abs=1e-4)
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(odd):
     model = piece_transducer.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
