@@ -1,9 +1,9 @@
-"""Near-copies by word n-grams: a MinHash forest finds candidates, exact overlaps decide.
+"""Near-copies by word n-grams: MinHash bands find candidates, exact overlaps decide.
 
-Every document's set of five-word shingles gets several MinHash signatures, one per tree
-of the forest. In each tree, documents that share a prefix of their signatures lie next to
-each other. The prefix is shortened from the full length until pairs at the threshold are
-found with the target probability. Candidates are then compared shingle by shingle.
+Every document's set of five-word shingles gets several MinHash signatures. Documents that
+agree in one whole signature are candidates. All signatures have the same length, the longest
+with which pairs at the threshold are found with the target probability. Candidates are then
+compared shingle by shingle.
 """
 
 from __future__ import annotations
