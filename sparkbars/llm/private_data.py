@@ -21,8 +21,8 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Values that may identify someone: words with a digit in them, of six characters or more.
-VALUE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_./@-]{6})[A-Za-z_-]*+[0-9][A-Za-z0-9_./@-]*+"
+# Values that may identify someone: words of six characters or more, with or without digits.
+VALUE = r"(?<![\p{L}0-9_-])(?=[\p{L}0-9_./@-]{6})[\p{L}0-9_-][\p{L}0-9_./@-]*[\p{L}0-9_-]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 CONTEXT = r"((?:\p{L}+[^\p{L}]{1,6})?\p{L}+[^\p{L}]{1,6})$"  # the last one or two words and what follows them
 
@@ -58,11 +58,13 @@ def find_matches(text: Column, pattern: str, kind: str) -> Column:
     def step(seen: Column, piece: Column) -> Column:
         start = seen["at"] + F.length(piece["before"])
         end = start + F.coalesce(F.length(piece["value"]), F.lit(0))
-        match = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), F.right(piece["before"], F.lit(40)).alias("before"))
+        before = F.right(F.concat(seen["tail"], piece["before"]), F.lit(40))
+        tail = F.right(F.concat(before, F.coalesce(piece["value"], F.lit(""))), F.lit(40))
+        match = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), before.alias("before"))
         keep = piece["value"].isNotNull() & _valid(kind, piece["value"])
-        return F.struct(end.alias("at"), F.when(keep, F.concat(seen["found"], F.array(match))).otherwise(seen["found"]).alias("found"))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.when(keep, F.concat(seen["found"], F.array(match))).otherwise(seen["found"]).alias("found"))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda seen: seen["found"])
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("found")), step, lambda seen: seen["found"])
 
 
 def confident_patterns(edges: DataFrame) -> DataFrame:
@@ -84,6 +86,27 @@ def confident_patterns(edges: DataFrame) -> DataFrame:
     return patterns.filter(F.col("confidence") >= MIN_CONFIDENCE).select("pattern")
 
 
+def grow_patterns(standing: DataFrame, known: DataFrame) -> DataFrame:
+    """Confident patterns, where values found behind them count as known in the next turn, until nothing new is found.
+
+    `standing` has pattern and value of every word in its context, `known` those of personal
+    data. Only patterns in front of enough known values are followed, so few pairs are kept.
+    """
+    values = save(known.select("value").distinct(), "private-known")
+    before = known
+    while True:
+        likely = before.groupBy("pattern").agg(F.count_distinct("value").alias("seeds")).filter(F.col("seeds") >= MIN_SEEDS)
+        likely = save(likely.select("pattern"), "private-likely")
+        pairs = standing.join(likely, "pattern", "left_semi").select("pattern", "value").distinct()
+        edges = save(pairs.join(values.withColumn("seed", F.lit(True)), "value", "left").fillna(False, "seed"), "private-edges")
+        patterns = save(confident_patterns(edges), "private-confident")
+        new = save(edges.filter(~F.col("seed")).join(patterns, "pattern", "left_semi").select("value").distinct(), "private-new")
+        if new.isEmpty():
+            return patterns
+        values = save(values.unionAll(new), "private-known")
+        before = standing.join(values, "value", "left_semi")
+
+
 def find_private_data(documents: DataFrame) -> DataFrame:
     """Find personal data in every whole text.
 
@@ -92,36 +115,30 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     their context. Offsets count code points, end exclusive. NULL counts as empty; a text
     without personal data has empty arrays.
     """
-    text = whole_text()
     matches = documents.select(
-        "doc_id",
-        *(find_matches(text, p, k).alias(k) for k, p in zip(KINDS, (EMAIL, IP, CARD, PHONE), strict=True)),
-        find_matches(text, VALUE, "value").alias("value"),
-    )
-    known = F.concat(*KINDS)
-    apart = F.filter("value", lambda v: ~F.exists(F.col("known"), lambda k: (v["start"] < k["end"]) & (k["start"] < v["end"])))
-
-    def in_context(seed: bool):
-        return lambda m: F.struct(
-            m["start"].alias("start"), m["end"].alias("end"), F.lower(F.regexp_extract(m["before"], CONTEXT, 1)).alias("pattern"),
-            F.xxhash64(m["value"]).alias("value"), F.lit(seed).alias("seed"),
-        )
-
-    matches = matches.withColumn("known", known).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
-        *(F.transform(k, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))).alias(k) for k in KINDS),
-        F.concat(F.transform("known", in_context(True)), F.transform(apart, in_context(False))).alias("values"),
+        whole_text().alias("text"),
+        *(find_matches(whole_text(), p, k).alias(k) for k, p in zip(KINDS, (EMAIL, IP, CARD, PHONE), strict=True)),
     )
     matches = save(matches, "private-matches")
 
-    standing = matches.select("row", F.explode("values").alias("v")).select("row", "v.*").filter("pattern <> ''")
-    edges = save(standing.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "private-edges")
-    patterns = confident_patterns(edges)
+    def in_context(found: Column) -> DataFrame:
+        context = F.lower(F.regexp_extract("m.before", CONTEXT, 1)).alias("pattern")
+        words = matches.select("row", F.explode(found).alias("m"))
+        return words.select("row", "m.start", "m.end", context, F.xxhash64("m.value").alias("value")).filter("pattern <> ''")
+
+    known = F.concat(*KINDS)
+    apart = F.filter(
+        find_matches(F.col("text"), VALUE, "value"), lambda v: ~F.exists(known, lambda k: (v["start"] < k["end"]) & (k["start"] < v["end"]))
+    )
+    seeds, others = in_context(known), in_context(apart)
+    patterns = grow_patterns(seeds.unionByName(others), seeds)
     span = F.struct("start", "end")
-    more = standing.filter(~F.col("seed")).join(patterns, "pattern").groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("other"))
+    more = others.join(patterns, "pattern", "left_semi").groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("other"))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return matches.join(more, "row", "left").select("doc_id", *KINDS, F.coalesce("other", none).alias(FOUND_BY_CONTEXT))
+    spans = (F.transform(k, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))).alias(k) for k in KINDS)
+    return matches.join(more, "row", "left").select("doc_id", *spans, F.coalesce("other", none).alias(FOUND_BY_CONTEXT))
 
 
 def _labelled(kind: str) -> Column:

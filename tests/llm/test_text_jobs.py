@@ -296,6 +296,18 @@ def test_contexts_of_known_data_find_unknown_identifiers(spark):
     assert found[101] == [] and found[0] == []
 
 
+def test_found_identifiers_lead_to_further_contexts(spark):
+    # Made-up members: names without digits, some known by their context only from other names.
+    names = ["quietotter", "redheron", "palefinch", "oldbadger", "greymoth", "slowlynx"]
+    texts = [f"Please reach member: someone{i}@mail.example now" for i in range(30)]
+    texts += [f"Please reach member: {n} now" for n in names] + [f"The holder passport {n} is here" for n in names]
+    texts += ["The holder passport zebrafinch is here"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.other] for r in private_data.find_private_data(frame).collect()}
+    assert [found[i] for i in range(30, 43)] == [[n] for n in [*names, *names, "zebrafinch"]]
+    assert not any(found[i] for i in range(30))
+
+
 def test_toxic_words_are_tagged_and_scored():
     rng = np.random.default_rng(0)
     plain = [f"plain{i}" for i in range(50)]
