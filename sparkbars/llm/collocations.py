@@ -33,7 +33,7 @@ SCORE_SCALE = 2_000_000
 TOP = 2_000
 NO_LANGUAGE = "und"
 
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 3_000_000
 GROUP_SUFFIXES = 1_000_000  # memory budget of a group of subtrees, in suffixes
 SKETCH_BITS = 1 << 27  # 16 MB, whatever the size of the corpus
 SALTS = 64
