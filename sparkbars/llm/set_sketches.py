@@ -32,6 +32,8 @@ BASE, RATE, LARGEST = 1.1, 20.0, 255  # registers fit one byte for sets of up to
 UNLIKELY = 16.0  # by so much the log-likelihood of 80 % may fall short of the best estimate's
 FEWEST = 4  # smaller sets are 80 % alike only if they are the same
 LEADER_MEMBERS = 256
+BLOCK_ROWS = 1_000
+BLOCK_SHINGLES = 2_000_000
 STEP_VALUES = 200_000
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -152,17 +154,66 @@ def beside_leader(pairs: DataFrame, values: DataFrame, read: Callable[[Any], Any
     return rows.mapInPandas(compared, "row long, leader long")
 
 
+def tie_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Compare all rows of one block, or of two blocks across; ties each linked row to one it is connected with."""
+    codes = WordValues(_word_code)
+    sets = [shingle_codes(t, codes) for t in block["value"]]
+    n, size = len(sets), np.array([len(s) for s in sets], dtype=float)
+    owner = np.repeat(np.arange(n), size.astype(int))
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")
+    order = order[held[column[order]] > 1]  # shingles of one text alone are in no overlap
+    owner, column = owner[order], np.unique(column[order], return_inverse=True)[1]
+    common = np.zeros((n, n))
+    width = max(1, 8_000_000 // n)
+    for start in range(0, int(column.max(initial=-1)) + 1, width):
+        some = slice(*np.searchsorted(column, [start, start + width]))
+        grid = np.zeros((n, width), dtype=np.float32)
+        grid[owner[some], column[some] - start] = 1
+        common += grid @ grid.T
+    label = block["label"].to_numpy()
+    joined = (common * (100 + percent) >= percent * (size[:, None] + size) - 1e-3) | (label[:, None] == label)
+    row, tie = block["row"].to_numpy(), np.full(n, -1)
+    for i in range(n):
+        if tie[i] < 0:
+            reached, edge = np.zeros(n, dtype=bool), np.array([i])
+            while len(edge):
+                reached[edge] = True
+                edge = np.flatnonzero(joined[edge].any(axis=0) & ~reached)
+            tie[reached] = i
+    some = label[tie] != label
+    return pd.DataFrame({"a": row[some], "b": row[tie[some]]})
+
+
+def compare_families(open_buckets: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Ties between all linked rows of buckets whose members are not yet all in one component.
+
+    `open_buckets` has key, row and label (the row's component so far). Buckets with common
+    rows form a family. It is cut into blocks, and each pair of blocks is one piece of work.
+    """
+    first = open_buckets.groupBy("key").agg(F.min("row").alias("b"))
+    families = components(open_buckets.join(first, "key").select(F.col("row").alias("a"), "b")).withColumnRenamed("root", "family")
+    rows = open_buckets.select("row", "label").distinct().join(families, F.col("row") == F.col("node")).drop("node")
+    rows = save(rows.join(sets.select("row", "size"), "row"), "sketch-families")
+    blocks = rows.groupBy("family").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    )
+    placed = rows.join(blocks, "family").withColumn("side", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select("row", "label", "family", F.least("side", "other").alias("first"), F.greatest("side", "other").alias("second"))
+    work = placed.join(texts, "row").groupBy("family", "first", "second")
+    return work.applyInPandas(lambda block: tie_block(block, percent), "a long, b long")
+
+
 def link_sets(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Components of sets (`node`, `root`) that are `percent` alike.
+    """Components (`node`, `root`) of sets that are `percent` alike; sets without a link have no row.
 
-    Sets with a common band key form a bucket. In each turn some members of a bucket lead it:
-    they are compared with all members not yet known to be in their component, and then leave
-    it. Members that few others are linked with lead first, and twice as many in each turn. A
-    bucket is done when its members are all in one component, so copies of one text cost one
-    comparison each, and no link is lost.
+    Sets with a common band key form a bucket. First, each member is compared with the
+    bucket's first one only, so a group of near-copies of any size costs few comparisons each.
+    Buckets that this does not join in one component are compared in full.
     """
     keys = save(band_keys(sets), "sketch-keys")
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("held")).filter("held > 1").select("key")
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("held"), F.min("row").alias("leader")).filter("held > 1")
     members = save(keys.join(shared, "key"), "sketch-buckets")
     sketch = sets.select("row", F.struct("sketch", "size").alias("value"))
 
@@ -173,31 +224,18 @@ def link_sets(sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         common = len(a & b)
         return 100 * common >= percent * (len(a) + len(b) - common)
 
-    labelled, links, tested, leading = members.withColumn("label", F.col("row")), None, None, 1
-    while True:
-        held = labelled.groupBy("key", "label").agg(F.count(F.lit(1)).alias("held"))
-        open_keys = held.groupBy("key").agg(F.count(F.lit(1)).alias("labels")).filter("labels > 1").select("key")
-        labelled = save(labelled.join(held, ["key", "label"]).join(open_keys, "key"), "sketch-open")
-        if labelled.isEmpty():
-            break
-        turn = F.pmod(F.xxhash64("row", F.lit(leading)), F.lit(leading))
-        leaders = labelled.groupBy("key", turn.alias("turn")).agg(F.min(F.struct("held", "row", "label")).alias("l"))
-        leaders = save(leaders.select("key", F.col("l.row").alias("leader"), F.col("l.label").alias("leader_label")), "sketch-leaders")
-        pairs = labelled.join(leaders, "key").filter(F.col("label") != F.col("leader_label")).select("row", "leader").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["row", "leader"], "left_anti")
-        pairs = save(pairs, "sketch-pairs")
-        both = pairs.unionAll(pairs.select(F.col("leader").alias("row"), F.col("row").alias("leader")))
-        tested = both if tested is None else tested.unionAll(both)
-        likely = save(beside_leader(pairs, sketch, read_sketch, lambda a, b: likely_similar(*a, *b, percent)), "sketch-likely")
-        found = save(beside_leader(likely, texts, shingles, alike).select(F.col("row").alias("a"), F.col("leader").alias("b")), "sketch-links")
-        links = found if links is None else links.unionAll(found)
-        roots = save(components(links), "sketch-components")
-        rest = labelled.join(leaders, (labelled["key"] == leaders["key"]) & (labelled["row"] == leaders["leader"]), "left_anti")
-        labelled = rest.select("key", "row").join(roots.withColumnRenamed("node", "row"), "row", "left")
-        labelled = labelled.select("key", "row", F.coalesce("root", "row").alias("label"))
-        leading *= 2
-    return roots if links is not None else sets.select(F.col("row").alias("node"), F.col("row").alias("root")).limit(0)
+    pairs = save(members.filter("row <> leader").select("row", "leader").distinct(), "sketch-pairs")
+    likely = save(beside_leader(pairs, sketch, read_sketch, lambda a, b: likely_similar(*a, *b, percent)), "sketch-likely")
+    links = save(beside_leader(likely, texts, shingles, alike).select(F.col("row").alias("a"), F.col("leader").alias("b")), "sketch-links")
+    roots = save(components(links), "sketch-components")
+    # A bucket of two has been compared in full.
+    rest = members.filter("held > 2").join(roots.withColumnRenamed("node", "row"), "row", "left")
+    rest = rest.select("key", "row", F.coalesce("root", "row").alias("label"))
+    mixed_keys = rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("key")
+    rest = save(rest.join(mixed_keys, "key"), "sketch-open")
+    if rest.isEmpty():
+        return roots
+    return components(links.unionAll(save(compare_families(rest, sets, texts, percent), "sketch-ties")))
 
 
 def group_near_copies(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
