@@ -7,15 +7,14 @@ indicators of one plan share a single exchange and a single sort.
 Moving sums use exact decimal running sums and a lag, which costs O(1) per row
 whatever the period (a sliding frame re-aggregates the whole frame per row).
 The recursive averages (EMA, SMMA, RSI) run in one Arrow-batched pandas pass
-per group, since Spark SQL has no recursive window function. They forget old
-values (:func:`ewm_memory`), so a long series can be cut into blocks for them.
+over the sorted rows, since Spark SQL has no recursive window function.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,27 +125,44 @@ def add_sma(
     return result.drop(*[f"_sum{n}" for n in periods], *[f"_sum{n}_flat" for n in periods])
 
 
-def ewm_memory(alpha: float) -> int:
-    """How many values an average of weight `alpha` remembers.
+def _carried(values: np.ndarray, alpha: float, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Averages of `values` that go on from `state`, and the state after them.
 
-    Older ones together weigh less than 2**-64, which a double cannot show.
+    The state is the last average, followed by as many NaN as inputs are missing since: it
+    stands in front of the next values as if the average had started there.
     """
-    return math.ceil(45 / alpha)
-
-
-def _ewm_kernel(order: str, specs: list[tuple[str, str, float]], out_fields: list[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        for src, dst, alpha in specs:
-            pdf[dst] = pdf[src].astype("float64").ewm(alpha=alpha, adjust=False).mean()
-        return pdf[out_fields]
-
-    return run
+    given = np.concatenate([state, values])
+    averages = pd.Series(given).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+    known = np.flatnonzero(~np.isnan(given))
+    after = np.concatenate([averages[-1:], given[known[-1] + 1 :]]) if len(known) else given[:0]
+    return averages[len(state) :], after
+
+
+def _ewm_scan(keys: Sequence[str], specs: list[tuple[str, str, float | str]], fields: list[str]):
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        series, states = None, {}
+        for batch in batches:
+            if batch.empty:
+                continue
+            number = batch.groupby(list(keys), sort=False, dropna=False).ngroup().to_numpy()
+            starts = np.flatnonzero(np.diff(number, prepend=-1))
+            found = {out: np.empty(len(batch)) for _, out, _ in specs}
+            inputs = {src: batch[src].to_numpy(dtype="float64", na_value=np.nan) for src, _, _ in specs}
+            for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
+                own = tuple(None if pd.isna(v) else v for v in batch[list(keys)].iloc[start])
+                if own != series:
+                    series, states = own, {}
+                for src, out, alpha in specs:
+                    weight = batch[alpha].iloc[start] if isinstance(alpha, str) else alpha
+                    found[out][start:end], states[out] = _carried(inputs[src][start:end], weight, states.get(out, np.empty(0)))
+            yield batch.assign(**found)[fields]
+
+    return scan
 
 
 def add_ewm(
     df: DataFrame,
-    specs: Sequence[tuple[str, str, float]],
+    specs: Sequence[tuple[str, str, float | str]],
     keys: Sequence[str] = SERIES_KEYS,
     order: str = TIME_COL,
 ) -> DataFrame:
@@ -156,16 +172,16 @@ def add_ewm(
     starts the average, a NULL input repeats the previous average, after k NULLs
     the next input x gives ``(w*prev + alpha*x) / (w + alpha)`` with
     ``w = (1 - alpha)**(k + 1)``, and an input equal to the average leaves it
-    exactly unchanged. All outputs of one series come from one pass.
+    exactly unchanged. `alpha` may name a column that is constant within a series.
+    All outputs come from one pass.
 
-    The pass holds one group in executor memory: cut long series into blocks
-    (``blocks.in_blocks``) and select only the needed columns before calling it.
+    Rows stream through in time order, and each batch of them takes over the exact
+    state of the one before it. So a series of any length needs little memory, and
+    the result does not depend on how it is cut.
     """
-    specs = [(s, d, float(a)) for s, d, a in specs]
-    fields = list(df.schema.fields) + [T.StructField(d, T.DoubleType(), True) for _, d, _ in specs]
-    schema = T.StructType(fields)
-    kernel = _ewm_kernel(order, specs, [f.name for f in fields])
-    return df.groupBy(*keys).applyInPandas(kernel, schema)
+    schema = T.StructType([*df.schema.fields, *(T.StructField(out, T.DoubleType()) for _, out, _ in specs)])
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, order)
+    return ordered.mapInPandas(_ewm_scan(keys, list(specs), schema.fieldNames()), schema)
 
 
 def add_ema(
@@ -196,8 +212,6 @@ def add_smma(
 
 # The Alligator's three lines: (name, smoothing period, delay in bars).
 ALLIGATOR_LINES = (("jaw", 13, 8), ("teeth", 8, 5), ("lips", 5, 3))
-# Bars that the lines, their slopes and the trend of the bar before depend on.
-ALLIGATOR_MEMORY = max(ewm_memory(1 / p) + d for _, p, d in ALLIGATOR_LINES) + 2
 
 
 def add_alligator_lines(
@@ -333,7 +347,6 @@ def add_rsi(
 
 __all__ = [
     "ALLIGATOR_LINES",
-    "ALLIGATOR_MEMORY",
     "PERIOD_DECIMAL",
     "PRICE_DECIMAL",
     "SUM_DECIMAL",
@@ -352,7 +365,6 @@ __all__ = [
     "add_smma",
     "add_true_range",
     "add_vwap",
-    "ewm_memory",
     "lag_sum",
     "mean_from_sum",
     "median_price",

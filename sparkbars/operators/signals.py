@@ -16,14 +16,11 @@ from sparkbars import SERIES_KEYS, TIME_COL
 from sparkbars.functions.columns import running, series_window
 from sparkbars.operators.blocks import in_blocks
 from sparkbars.operators.indicators import (
-    ALLIGATOR_MEMORY,
     PERIOD_DECIMAL,
     add_alligator_lines,
     add_ema,
     add_exact_sums,
-    ewm_memory,
     mean_from_sum,
-    median_price,
 )
 
 STRATEGIES = ("sma", "ema", "alligator")
@@ -232,17 +229,12 @@ def signals_in_blocks(
     keys: Sequence[str] = SERIES_KEYS,
     order: str = TIME_COL,
 ) -> DataFrame:
-    """:func:`strategy_signals`, with long series cut into blocks that many tasks share."""
+    """:func:`strategy_signals`; where windows have a fixed length, many tasks share a long series."""
     name = check_strategy(strategy)
+    if name != "sma":
+        return strategy_signals(df, name, fast, slow, keys, order)
     slow = 50 if slow is None else int(slow)
-    before, counted = {
-        "sma": (slow, None),
-        "ema": (ewm_memory(2 / (slow + 1)) + 1, F.col("close").isNotNull()),
-        "alligator": (ALLIGATOR_MEMORY, median_price().isNotNull()),
-    }[name]
-    return in_blocks(
-        df, lambda block, block_keys: strategy_signals(block, name, fast, slow, block_keys, order), before, keys, order, counted=counted
-    )
+    return in_blocks(df, lambda block, block_keys: strategy_signals(block, name, fast, slow, block_keys, order), slow, keys, order)
 
 
 def last_closed(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str = TIME_COL) -> DataFrame:

@@ -21,15 +21,12 @@ from pyspark.sql import functions as F
 from sparkbars import SERIES_KEYS, TIME_COL
 from sparkbars.functions.columns import series_window
 from sparkbars.operators import backtest as bt
-from sparkbars.operators.blocks import in_blocks
 from sparkbars.operators.indicators import (
     ALLIGATOR_LINES,
-    ALLIGATOR_MEMORY,
     PERIOD_DECIMAL,
     WINDOW_DECIMAL,
     add_ewm,
     add_exact_sums,
-    ewm_memory,
     median_price,
 )
 from sparkbars.operators.signals import STRATEGIES, alligator_flags, cross_flags
@@ -92,13 +89,8 @@ def _signal_table(
     sma_periods = sorted({p for c in configs if c.strategy == "sma" for p in (c.fast, c.slow)})
     ema_spans = sorted({p for c in configs if c.strategy == "ema" for p in (c.fast, c.slow)})
     use_alligator = any(c.strategy == "alligator" for c in configs)
-    before = max([ALLIGATOR_MEMORY, *sma_periods, *(ewm_memory(2.0 / (n + 1.0)) for n in ema_spans)]) + 1
-
-    def compute(block: DataFrame, block_keys: list[str]) -> DataFrame:
-        return _indicators(block, sma_periods, ema_spans, use_alligator, block_keys, order)
-
-    known = F.col("close").isNotNull() & median_price().isNotNull()
-    base = in_blocks(bars.select(*keys, order, "open", "high", "low", "close"), compute, before, keys, order, counted=known)
+    src = bars.select(*keys, order, "open", "high", "low", "close")
+    base = _indicators(src, sma_periods, ema_spans, use_alligator, keys, order)
     keep = [*keys, order, "close", "next_open", "_S", "_pS", "_E", "_pE", "long_entry", "long_exit", "_lines_ok"]
     return base.select(*keep), sma_periods, ema_spans
 

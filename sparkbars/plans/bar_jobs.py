@@ -7,7 +7,6 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ from sparkbars.sources.klines import bars_from_klines, normalize_klines
 
 K = list(SERIES_KEYS)
 BAR = [*K, "open_time", "open", "high", "low", "close", "volume"]
-EMA_50_MEMORY = ind.ewm_memory(2 / 51) + 1
 
 
 def normalize_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,20 +85,13 @@ def sma(spark: SparkSession, base_dir: str) -> DataFrame:
 def ema(spark: SparkSession, base_dir: str) -> DataFrame:
     """EMA 20 and 50 of close, started at the first close."""
     src = bars(spark, base_dir).select(*K, "open_time", "close")
-    averaged = in_blocks(
-        src, lambda block, keys: ind.add_ema(block, [20, 50], keys=keys), EMA_50_MEMORY, counted=F.col("close").isNotNull()
-    )
-    return averaged.select(*K, "open_time", "close", "ema_20", "ema_50")
+    return ind.add_ema(src, [20, 50]).select(*K, "open_time", "close", "ema_20", "ema_50")
 
 
 def smma(spark: SparkSession, base_dir: str) -> DataFrame:
     """SMMA 13, 8 and 5 of the median price, undelayed."""
     src = bars(spark, base_dir).select(*K, "open_time", ind.median_price().alias("median_price"))
-    averaged = in_blocks(
-        src, lambda block, keys: ind.add_smma(block, [13, 8, 5], keys=keys), ind.ewm_memory(1 / 13),
-        counted=F.col("median_price").isNotNull(),
-    )
-    return averaged.select(*K, "open_time", "smma_13", "smma_8", "smma_5")
+    return ind.add_smma(src, [13, 8, 5]).select(*K, "open_time", "smma_13", "smma_8", "smma_5")
 
 
 def indicator_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,21 +101,13 @@ def indicator_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _averages(src: DataFrame) -> DataFrame:
     """SMA 20/50, EMA 20/50 and ATR 14."""
-
-    def compute(block: DataFrame, keys: list[str]) -> DataFrame:
-        return ind.add_atr(ind.add_sma(ind.add_ema(block, [20, 50], keys=keys), [20, 50], keys=keys), 14, keys)
-
-    return in_blocks(src, compute, EMA_50_MEMORY, counted=F.col("close").isNotNull())
-
-
-def _in_alligator_blocks(src: DataFrame, compute: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
-    return in_blocks(src, compute, ind.ALLIGATOR_MEMORY, counted=ind.median_price().isNotNull())
+    return ind.add_atr(ind.add_sma(ind.add_ema(src, [20, 50]), [20, 50]), 14)
 
 
 def alligator_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jaw, teeth and lips of every bar."""
     src = bars(spark, base_dir).select(*K, "open_time", "high", "low")
-    return _in_alligator_blocks(src, ind.add_alligator_lines).select(*K, "open_time", "median_price", "jaw", "teeth", "lips")
+    return ind.add_alligator_lines(src).select(*K, "open_time", "median_price", "jaw", "teeth", "lips")
 
 
 def true_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,12 +138,7 @@ def tradable_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether a signal on each bar could fill at the next open (and, for the
     Alligator, whether all three lines exist)."""
     src = bars(spark, base_dir).select(*K, "open_time", "open", "high", "low")
-
-    def compute(block: DataFrame, keys: list[str]) -> DataFrame:
-        next_open = F.lead("open").over(series_window(keys, "open_time"))
-        return ind.add_alligator_lines(block, keys).withColumn("next_open", next_open)
-
-    staged = _in_alligator_blocks(src, compute)
+    staged = ind.add_alligator_lines(src).withColumn("next_open", F.lead("open").over(series_window(K, "open_time")))
     tradable = F.coalesce(F.col("next_open") > 0, F.lit(False))
     lines_ok = F.col("jaw").isNotNull() & F.col("teeth").isNotNull() & F.col("lips").isNotNull()
     return staged.select(
@@ -175,10 +153,7 @@ def tradable_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 def rsi(spark: SparkSession, base_dir: str) -> DataFrame:
     """RSI 14 with SMMA-smoothed gains and losses."""
     src = bars(spark, base_dir).select(*K, "open_time", "close")
-    rated = in_blocks(
-        src, lambda block, keys: ind.add_rsi(block, 14, keys), ind.ewm_memory(1 / 14) + 1, counted=F.col("close").isNotNull()
-    )
-    return rated.select(*K, "open_time", "rsi_14")
+    return ind.add_rsi(src, 14).select(*K, "open_time", "rsi_14")
 
 
 def bollinger_bands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,28 +198,28 @@ def _alligator_src(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alligator_regime(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trend and slope states of the Alligator lines."""
-    return _in_alligator_blocks(_alligator_src(spark, base_dir), sg.alligator_regime).select(
+    return sg.alligator_regime(_alligator_src(spark, base_dir)).select(
         *K, "open_time", "jaw", "teeth", "lips", "up_trend", "up_slope", "down_trend", "down_slope"
     )
 
 
 def alligator_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long and short entries on the first bar of a new trend."""
-    return _in_alligator_blocks(_alligator_src(spark, base_dir), sg.alligator_flags).select(
+    return sg.alligator_flags(_alligator_src(spark, base_dir)).select(
         *K, "open_time", "close", "long_entry", "short_entry"
     )
 
 
 def alligator_exits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long and short exits, true while the condition holds."""
-    return _in_alligator_blocks(_alligator_src(spark, base_dir), sg.alligator_flags).select(
+    return sg.alligator_flags(_alligator_src(spark, base_dir)).select(
         *K, "open_time", "close", "long_exit", "short_exit"
     )
 
 
 def alligator_position(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long, flat or short state after each bar."""
-    flagged = _in_alligator_blocks(_alligator_src(spark, base_dir), sg.alligator_flags)
+    flagged = sg.alligator_flags(_alligator_src(spark, base_dir))
     return sg.alligator_position(flagged).select(
         *K, "open_time", "long_entry", "short_entry", "long_exit", "short_exit", "position"
     )

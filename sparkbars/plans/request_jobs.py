@@ -15,8 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sparkbars.functions.columns import nan_to_null, price_decimal, running, series_window
 from sparkbars.operators import backtest as bt
-from sparkbars.operators.blocks import in_blocks
-from sparkbars.operators.indicators import PERIOD_DECIMAL, SUM_DECIMAL, WINDOW_DECIMAL, ewm_memory
+from sparkbars.operators.indicators import PERIOD_DECIMAL, SUM_DECIMAL, WINDOW_DECIMAL, add_ewm
 from sparkbars.operators.signals import STRATEGIES, cross_flags, signals_in_blocks
 from sparkbars.plans.common import report_stats, table, work_dir
 from sparkbars.sources import files
@@ -115,21 +114,11 @@ def sma_flags(bars: DataFrame) -> DataFrame:
 def ema_flags(bars: DataFrame) -> DataFrame:
     """EMA crossovers whose periods stand in the columns fast and slow."""
 
-    def averaged(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("open_time", ignore_index=True)
-        fast, slow = (block["close"].ewm(span=block[c].iat[0], adjust=False).mean() for c in ("fast", "slow"))
-        return block.assign(_apart=fast - slow)
-
-    def compute(block: DataFrame, keys: list[str]) -> DataFrame:
-        w = series_window(keys, "open_time")
-        schema = StructType([*block.schema.fields, StructField("_apart", DoubleType())])
-        crossed = block.groupBy(*keys).applyInPandas(averaged, schema)
-        flags = cross_flags(F.col("_apart"), F.lag("_apart").over(w))
-        return crossed.withColumns({**flags, "next_open": F.lead("open").over(w)})
-
-    # The memory of the slow average depends on the request, so its period is a key too.
-    memory = F.ceil(ewm_memory(1) * (F.col("slow") + 1) / 2) + 1
-    return in_blocks(bars, compute, memory, keys=["param", "slow"])
+    w = series_window(["param"], "open_time")
+    weighted = bars.withColumns({f"_{c}_weight": 2.0 / (F.col(c) + 1.0) for c in ("fast", "slow")})
+    averaged = add_ewm(weighted, [("close", f"_{c}_ema", f"_{c}_weight") for c in ("fast", "slow")], ["param"])
+    crossed = averaged.withColumn("_apart", F.col("_fast_ema") - F.col("_slow_ema"))
+    return crossed.withColumns({**cross_flags(F.col("_apart"), F.lag("_apart").over(w)), "next_open": F.lead("open").over(w)})
 
 
 def backtest_requests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -40,23 +40,41 @@ CASES = {
 }
 
 
-RECURSIVE = {
-    "ema": (lambda df, keys: ind.add_ema(df, [2, 5], keys=keys), ind.ewm_memory(2 / 6), "close"),
-    "rsi": (lambda df, keys: ind.add_rsi(df, 3, keys), ind.ewm_memory(1 / 3) + 1, "close"),
-    "cross": (lambda df, keys: sg.ema_cross(df, 2, 5, keys=keys), ind.ewm_memory(2 / 6) + 1, "close"),
-    "alligator": (sg.alligator_flags, ind.ALLIGATOR_MEMORY, "high"),
-}
-
-
-@pytest.mark.parametrize("name", RECURSIVE)
-def test_recursive_averages_forget_what_lies_before_their_block(spark, name):
-    compute, before, needed = RECURSIVE[name]
-    closes = [10.0 + (i * i) % 7 + i % 11 if i % 300 < 200 else 12.5 for i in range(1500)]
-    bars = made_up_bars(spark, closes, "3h")
-    bars = bars.withColumn(needed, F.when(~F.dayofyear("open_time").between(60, 90), F.col(needed)))  # a month without values
-    whole = compute(bars, KEYS)
-    cut = in_blocks(bars, compute, before, rows=50, counted=F.col(needed).isNotNull())
-    pd.testing.assert_frame_equal(rows_of(cut.select(whole.columns)), rows_of(whole), rtol=1e-12)
+def sequential_average(values, alpha):
+    """The recurrence, value by value."""
+    found, average, weight = [], None, 1.0
+    for x in values:
+        weight *= 1 - alpha
+        if x is not None:
+            average = x if average is None else average if x == average else (weight * average + alpha * x) / (weight + alpha)
+            weight = 1.0
+        found.append(average)
+    return found
+
+
+@pytest.mark.parametrize("batch", [3, 70, 10_000])
+def test_recursive_averages_carry_their_state_from_batch_to_batch(spark, batch):
+    closes = [10.0 + (i * i) % 7 + i % 11 if i % 90 < 50 else 12.5 for i in range(300)]
+    rows = [(s, i, None if i < 2 or 60 <= i < 75 or i == 299 else c * k) for s, k in (("a", 1), (None, 3)) for i, c in enumerate(closes)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        df = spark.createDataFrame(rows, "symbol string, open_time int, close double").withColumn("weight", F.lit(0.25))
+        found = ind.add_ewm(df.repartition(5), [("close", "fast", "weight"), ("close", "slow", 0.04)], ["symbol"]).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for s in ("a", None):
+        own = found[found["symbol"].isna() if s is None else found["symbol"] == s].sort_values("open_time")
+        values = [v for k, _, v in rows if k == s]
+        for name, alpha in (("fast", 0.25), ("slow", 0.04)):
+            expected = [float("nan") if v is None else v for v in sequential_average(values, alpha)]
+            assert own[name].tolist() == pytest.approx(expected, rel=1e-14, nan_ok=True)
+
+
+def test_a_long_flat_stretch_makes_no_new_crossover(spark):
+    """Made up: the averages rise after bar 5 and again after bar 24,000, but cross only once."""
+    closes = [1.0] * 5 + [2.0] * 23_995 + [3.0] * 1_000
+    found = sg.signals_in_blocks(made_up_bars(spark, closes, "1min"), "ema", 10, 50).filter("signal_long or signal_exit")
+    assert found.count() == 1
 
 
 @pytest.mark.parametrize("name", CASES)
