@@ -277,6 +277,43 @@ def daily_drawdown(
     )
 
 
+def pooled_growth(
+    curves: DataFrame,
+    pools: Sequence[str],
+    stake: float = DEFAULT_EQUITY,
+    keys: Sequence[str] = SERIES_KEYS,
+    order: str = TIME_COL,
+) -> DataFrame:
+    """Growth per UTC day of pools that put `stake` on each of their series.
+
+    `curves` holds equity rows of all series, and the columns `pools` that tell the pools
+    apart. A series stands at 1 before its first row and at its last value after its last.
+    Each series adds its changes on the days it has rows; their running sum by day is the
+    pool's growth, so no series is filled up day by day. Adds ``growth``, ``ret`` (against the
+    day before, 1 at first), ``drawdown`` (from the highest growth, 1 included) and
+    ``active_series``, without skipping a day.
+    """
+    series = [*pools, *keys]
+    last = curves.groupBy(*series, utc_date(order).alias("day")).agg((F.max_by("equity", order) / stake).alias("_level"))
+    before = F.coalesce(F.lag("_level").over(series_window(series, "day")), F.lit(1.0))
+    moves = last.withColumns({"_move": F.col("_level") - before, "_new": F.lag("day").over(series_window(series, "day")).isNull()})
+    days = moves.groupBy(*pools, "day").agg(
+        F.sum("_move").alias("_move"), F.count_if("_new").alias("_new"), F.count(F.lit(1)).alias("active_series")
+    )
+    span = days.groupBy(*pools).agg(F.sum("_new").alias("_series"), F.sequence(F.min("day"), F.max("day")).alias("_days"))
+    all_days = span.select(*pools, "_series", F.explode("_days").alias("day")).join(days, [*pools, "day"], "left")
+    w = series_window(list(pools), "day")
+    grown = all_days.withColumn("growth", 1.0 + F.coalesce(F.sum("_move").over(running(w)), F.lit(0.0)) / F.col("_series"))
+    return grown.select(
+        *pools,
+        "day",
+        "growth",
+        (F.col("growth") / F.coalesce(F.lag("growth").over(w), F.lit(1.0)) - 1.0).alias("ret"),
+        (F.col("growth") / F.greatest(F.max("growth").over(running(w)), F.lit(1.0)) - 1.0).alias("drawdown"),
+        F.coalesce("active_series", F.lit(0)).alias("active_series"),
+    )
+
+
 __all__ = [
     "DEFAULT_EQUITY",
     "DEFAULT_FEE",
@@ -288,6 +325,7 @@ __all__ = [
     "fills",
     "holding_periods",
     "performance_summary",
+    "pooled_growth",
     "sharpe_expr",
     "sharpe_ratio",
     "simulate_long_only",

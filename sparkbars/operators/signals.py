@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars import SERIES_KEYS, TIME_COL
-from sparkbars.functions.columns import running, series_window
+from sparkbars.functions.columns import price_decimal, running, series_window
 from sparkbars.operators.blocks import in_blocks
 from sparkbars.operators.indicators import (
     PERIOD_DECIMAL,
     add_alligator_lines,
+    add_breakout_levels,
     add_ema,
     add_exact_sums,
+    add_rsi,
+    add_vwap,
     mean_from_sum,
 )
 
@@ -221,6 +224,55 @@ def strategy_signals(
     return maker(df, fast, slow, keys=keys, order=order).withColumn("tradable_extra", F.lit(True))
 
 
+# Two values that differ by less than this share are equal: only rounding sets them apart.
+ROUNDING = 1e-12
+
+
+def _with_next_open(df: DataFrame, long: Column, leave: Column, keys: Sequence[str], order: str) -> DataFrame:
+    next_open = F.lead("open").over(series_window(keys, order))
+    return df.withColumns({"signal_long": _false_if_null(long), "signal_exit": _false_if_null(leave), "next_open": next_open})
+
+
+def breakout_signals(df: DataFrame, n: int = 20, keys: Sequence[str] = SERIES_KEYS, order: str = TIME_COL) -> DataFrame:
+    """Long when the close rises above the last `n` highs, exit when it falls below the last `n` lows."""
+    return _with_next_open(add_breakout_levels(df, n, keys, order), F.col("breakout_up"), F.col("breakout_down"), keys, order)
+
+
+def rsi_signals(
+    df: DataFrame, n: int = 14, low: float = 30.0, high: float = 70.0, keys: Sequence[str] = SERIES_KEYS, order: str = TIME_COL
+) -> DataFrame:
+    """Long while the relative strength index is below `low`, exit while it is above `high`."""
+    rated = add_rsi(df, n, keys, order, out="rsi").withColumn("rsi", F.round("rsi", 9))
+    return _with_next_open(rated, F.col("rsi") < low, F.col("rsi") > high, keys, order)
+
+
+def bollinger_signals(
+    df: DataFrame, n: int = 20, k: float = 2.0, keys: Sequence[str] = SERIES_KEYS, order: str = TIME_COL
+) -> DataFrame:
+    """Long while the close is below the lower Bollinger band, exit while it is above the upper one.
+
+    The close lies k deviations from the mean where ``(1 + k*k) * a*a = k*k * n * b``, a and b
+    being the sums of its distances to the last n closes and of their squares. The distances
+    are taken as decimals, so a close right on a band (4 equal highs among 20 closes, for
+    k = 2) stays there.
+    """
+    w = series_window(keys, order)
+    distances = [(price_decimal("close") - F.lag(price_decimal("close"), j).over(w)).cast("double") for j in range(1, n)]
+    staged = df.withColumn("_apart", F.array(*distances))
+    total = F.aggregate("_apart", F.lit(0.0), lambda a, b: a + b)  # NULL unless all closes are there
+    squares = F.aggregate("_apart", F.lit(0.0), lambda a, b: a + b * b)
+    staged = staged.withColumns({"_sum": total, "_squares": squares * (k * k * n)})
+    outside = (1 + k * k) * F.col("_sum") * F.col("_sum") > F.col("_squares") * (1 + ROUNDING)
+    return _with_next_open(staged, outside & (F.col("_sum") < 0), outside & (F.col("_sum") > 0), keys, order).drop("_apart", "_sum", "_squares")
+
+
+def vwap_signals(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str = TIME_COL) -> DataFrame:
+    """Long while the close is above the day's volume-weighted price so far, exit while it is below."""
+    priced = add_vwap(df, keys, order)
+    above, below = (F.col("close") > F.col("vwap") * (1 + ROUNDING)), (F.col("close") < F.col("vwap") * (1 - ROUNDING))
+    return _with_next_open(priced, above, below, keys, order)
+
+
 def signals_in_blocks(
     df: DataFrame,
     strategy: str,
@@ -248,13 +300,17 @@ __all__ = [
     "alligator_flags",
     "alligator_position",
     "alligator_regime",
+    "bollinger_signals",
+    "breakout_signals",
     "check_periods",
     "check_strategy",
     "cross_flags",
     "ema_cross",
     "exact_cross_sign",
     "last_closed",
+    "rsi_signals",
     "signals_in_blocks",
     "sma_cross",
     "strategy_signals",
+    "vwap_signals",
 ]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars import SERIES_KEYS
-from sparkbars.functions.columns import INTERVAL_MS, nan_to_null
+from sparkbars.functions.columns import INTERVAL_MS, interval_ms, nan_to_null
 from sparkbars.operators import quality as qa
 from sparkbars.operators.resample import resample_bars
 from sparkbars.plans.common import table, work_dir
@@ -30,6 +32,20 @@ def bar_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return qa.gaps(table(spark, base_dir, "klines"))
 
 
+END_OF_DATA = dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc)
+REQUEST_BARS = 1_000  # the exchange returns no more at once
+
+
+def backfill_requests(spark: SparkSession, base_dir: str, end: dt.datetime = END_OF_DATA) -> DataFrame:
+    """The exchange requests that would fill every missing bar of every landed series up to `end`."""
+    missing = qa.missing_slots(table(spark, base_dir, "klines"), int(end.timestamp() * 1000))
+    requests = qa.cover_slots(missing, REQUEST_BARS)
+    step = interval_ms("interval")
+    return requests.select(
+        *K, (F.col("start") * step).alias("start_ms"), (F.col("last") * step).alias("end_ms"), F.col("missing").alias("missing_bars")
+    )
+
+
 def duplicate_bar_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bars landed with differing values: version count, landings, first and final close."""
     v = qa.bar_versions(table(spark, base_dir, "klines"))

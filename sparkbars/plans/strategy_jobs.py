@@ -64,17 +64,16 @@ LEDGER_COLUMNS = [
 ]
 
 
-def full_report(
-    spark: SparkSession, base_dir: str, strategy: str, fast: int | None, slow: int | None, folder: str | None
-) -> DataFrame:
+def full_report(ledger: DataFrame, name: str, folder: str | None) -> DataFrame:
     """Statistics per series; the equity curve and the closed trades are written beside them.
 
     They go to the tables ``curve`` and ``trades`` in `folder`, which must not hold them yet
     (default: a new folder under ``spark.checkpoint.dir``). All three come from one ledger,
     which is computed once and kept there as ``ledger``.
     """
-    folder = folder or work_dir(spark, f"{strategy}_backtest")
-    ledger = strategy_ledger(spark, base_dir, strategy, fast, slow).select(*LEDGER_COLUMNS)
+    spark = ledger.sparkSession
+    folder = folder or work_dir(spark, f"{name}_backtest")
+    ledger = ledger.select(*LEDGER_COLUMNS)
     ledger.write.parquet(f"{folder}/ledger")
     ledger = spark.read.schema(ledger.schema).parquet(f"{folder}/ledger")
     curve_report(ledger).write.parquet(f"{folder}/curve")
@@ -84,17 +83,53 @@ def full_report(
 
 def evaluate_sma(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Statistics, equity curve and trades of the SMA 10/50 crossover per series, after fees."""
-    return full_report(spark, base_dir, "sma", 10, 50, folder)
+    return full_report(strategy_ledger(spark, base_dir, "sma", 10, 50), "sma", folder)
 
 
 def evaluate_ema(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Statistics, equity curve and trades of the EMA 10/50 crossover per series, after fees."""
-    return full_report(spark, base_dir, "ema", 10, 50, folder)
+    return full_report(strategy_ledger(spark, base_dir, "ema", 10, 50), "ema", folder)
 
 
 def evaluate_alligator(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Statistics, equity curve and trades of the long-only Alligator strategy per series, after fees."""
-    return full_report(spark, base_dir, "alligator", None, None, folder)
+    return full_report(strategy_ledger(spark, base_dir, "alligator", None, None), "alligator", folder)
+
+
+FLAGGED = [*K, "open_time", "close", "next_open", "signal_long", "signal_exit"]
+
+
+def breakout_strategy_evaluation(spark: SparkSession, base_dir: str, n: int = 20, folder: str | None = None) -> DataFrame:
+    """Statistics, equity curve and trades of buying upward breakouts and selling on downward ones.
+
+    The close breaks out of the range of the `n` bars before it.
+    """
+    flagged = sg.breakout_signals(tradable_bars(spark, base_dir).select(*SIG_INPUT), n)
+    return full_report(bt.simulate_long_only(flagged.select(*FLAGGED)), "breakout", folder)
+
+
+def indicator_strategy_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics of three indicator strategies per series.
+
+    ``rsi`` buys below 30 and sells above 70; ``bollinger`` buys below the lower band and sells
+    above the upper one; ``vwap`` buys above the day's average price and sells below it.
+    """
+    src = tradable_bars(spark, base_dir).select(*SIG_INPUT, "volume")
+    parts = []
+    for name, make in (("rsi", sg.rsi_signals), ("bollinger", sg.bollinger_signals), ("vwap", sg.vwap_signals)):
+        stats = report_stats(bt.performance_summary(bt.simulate_long_only(make(src).select(*FLAGGED))), K)
+        parts.append(stats.withColumn("strategy", F.lit(name)))
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.select(*K, "strategy", *[c for c in out.columns if c not in (*K, "strategy")])
+
+
+def portfolio_equity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily growth and drawdown of equal stakes on all series, per named strategy."""
+    curves = [
+        bt.equity_curve(strategy_ledger(spark, base_dir, name)).withColumn("strategy", F.lit(name)) for name in sg.STRATEGIES
+    ]
+    daily = bt.pooled_growth(curves[0].unionByName(curves[1]).unionByName(curves[2]), ["strategy"])
+    return daily.select("strategy", "day", *[ratio(c).alias(c) for c in ("growth", "ret", "drawdown")], "active_series")
 
 
 def performance_summary(spark: SparkSession, base_dir: str) -> DataFrame:

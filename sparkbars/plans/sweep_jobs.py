@@ -14,7 +14,7 @@ from sparkbars.operators import backtest as bt
 from sparkbars.operators import sweep as sw
 from sparkbars.operators.ranking import global_rank
 from sparkbars.operators.resample import resample_bars
-from sparkbars.plans.common import money, ratio, report_stats, table, tradable_bars, work_dir
+from sparkbars.plans.common import money, ratio, table, tradable_bars, work_dir
 from sparkbars.sources.klines import bars_from_klines
 
 K = list(SERIES_KEYS)
@@ -26,43 +26,49 @@ def grid(spark: SparkSession, base_dir: str) -> list[sw.Config]:
     return sw.read_grid(table(spark, base_dir, "strategy_grid"))
 
 
-def sweep_report(spark: SparkSession, base_dir: str, bars: DataFrame | None = None, keys=K) -> DataFrame:
-    """Statistics at report precision per series and configuration, with its parameters."""
+def sweep_results(spark: SparkSession, base_dir: str, bars: DataFrame | None = None, keys=K) -> DataFrame:
+    """Unrounded statistics per series and configuration, with its parameters: rank these, then round."""
     configs = grid(spark, base_dir)
     src = tradable_bars(spark, base_dir) if bars is None else bars
-    stats = report_stats(sw.sweep_stats(src, configs, keys=keys), [*keys, "config_id"])
     params = F.broadcast(sw.config_frame(spark, configs))
-    return stats.join(params, "config_id").select(*keys, *CONFIG_COLS, *STATS)
+    return sw.sweep_stats(src, configs, keys=keys).join(params, "config_id").select(*keys, *CONFIG_COLS, *STATS)
+
+
+def reported(results: DataFrame) -> DataFrame:
+    """The statistics among the columns at report precision."""
+    rounded = {c: money(c) if c.endswith("equity") else ratio(c) for c in STATS[:-1] if c in results.columns}
+    return results.withColumns(rounded)
 
 
 def parameter_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """The six statistics of all configurations on every series."""
-    return sweep_report(spark, base_dir)
+    return reported(sweep_results(spark, base_dir))
 
 
 def best_by_sharpe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per series, the configuration with the highest Sharpe-like ratio (ties: lowest id)."""
-    best = sw.pick_best(sweep_report(spark, base_dir), "sharpe_approx")
-    return best.select(*K, *CONFIG_COLS, "sharpe_approx", "total_return")
+    best = sw.pick_best(sweep_results(spark, base_dir), "sharpe_approx")
+    return reported(best.select(*K, *CONFIG_COLS, "sharpe_approx", "total_return"))
 
 
 def best_by_return(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per series, the configuration with the highest total return (ties: lowest id)."""
-    best = sw.pick_best(sweep_report(spark, base_dir), "total_return")
-    return best.select(*K, *CONFIG_COLS, "total_return", "sharpe_approx")
+    best = sw.pick_best(sweep_results(spark, base_dir), "total_return")
+    return reported(best.select(*K, *CONFIG_COLS, "total_return", "sharpe_approx"))
 
 
 def strategy_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """All configuration results per series with their Sharpe and return ranks."""
-    return sw.add_ranks(sweep_report(spark, base_dir))
+    return reported(sw.add_ranks(sweep_results(spark, base_dir)))
 
 
 def symbol_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series ranked by the Sharpe ratio of their best configuration."""
-    best = best_by_sharpe(spark, base_dir).select(*K, "config_id", "strategy", "sharpe_approx", "total_return")
+    best = sw.pick_best(sweep_results(spark, base_dir), "sharpe_approx")
+    best = best.select(*K, "config_id", "strategy", "sharpe_approx", "total_return")
     ranked = global_rank(best, [F.col("sharpe_approx").desc(), F.col("symbol").asc(), F.col("interval").asc()],
                          "sharpe_approx", descending=True)
-    return ranked.withColumnRenamed("_rank", "rank")
+    return reported(ranked.withColumnRenamed("_rank", "rank"))
 
 
 def config_win_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,13 +151,13 @@ def select_best_strategy(
     bars = tradable_bars(spark, base_dir).filter(
         F.col("open_time").between(end - F.make_dt_interval(F.lit(days)), end)
     )
-    report = sweep_report(spark, base_dir, bars)
+    report = sweep_results(spark, base_dir, bars)
     by_sharpe = sw.pick_best(report, "sharpe_approx").select(*K, *CONFIG_COLS, "sharpe_approx")
     by_return = sw.pick_best(report, "total_return").select(
         *K, F.col("config_id").alias("return_config_id"), "total_return"
     )
     path = winners_table or work_dir(spark, "selected_strategies")
-    by_sharpe.join(by_return, K).write.parquet(path)
+    reported(by_sharpe.join(by_return, K)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -173,8 +179,7 @@ def multi_timeframe_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
         bars = bars.unionByName(f)
     keys = ["symbol", "timeframe"]
     counts = bars.groupBy(*keys).agg(F.count("*").alias("bars"))
-    stats = report_stats(sw.sweep_stats(bars, configs, keys=keys), [*keys, "config_id"])
-    best = sw.pick_best(stats, "sharpe_approx", keys=keys)
+    best = reported(sw.pick_best(sw.sweep_stats(bars, configs, keys=keys), "sharpe_approx", keys=keys))
     params = F.broadcast(sw.config_frame(spark, configs))
     return best.join(params, "config_id").join(counts, keys).select(
         *keys, "bars", *CONFIG_COLS, "sharpe_approx", "total_return"
