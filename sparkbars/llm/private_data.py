@@ -21,10 +21,12 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Values that may identify someone: words of six characters or more, with or without digits.
-VALUE = r"(?<![\p{L}0-9_-])(?=[\p{L}0-9_./@-]{6})[\p{L}0-9_-][\p{L}0-9_./@-]*[\p{L}0-9_-]"
+# A word between blanks without the marks around it, as it is looked for behind known contexts.
+VALUE = r"(?<=(?:^|\s)[^\p{L}0-9\s\x01]{0,3})[\p{L}0-9](?:[^\s\x01]*[\p{L}0-9])?(?![^\s\x01]*\x01)"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-CONTEXT = r"((?:\p{L}+[^\p{L}]{1,6})?\p{L}+[^\p{L}]{1,6})$"  # the last one or two words and what follows them
+MASK = "\x01"  # stands for each character of personal data that was found by its format
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~\u00a1\u00ab\u00bb\u00bf\u201c\u201d\u201e"
+CONTEXT_LENGTH = 40
 
 KINDS = ("email", "ip", "card", "phone")
 FOUND_BY_CONTEXT = "other"
@@ -48,23 +50,48 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def find_matches(text: Column, pattern: str, kind: str) -> Column:
-    """All valid matches with code-point offsets (end exclusive), their value and the text in front of them.
+    """All valid matches with code-point offsets (end exclusive) and their value.
 
     Matches are counted off against the pieces between them: Spark returns no offsets itself.
     """
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def step(seen: Column, piece: Column) -> Column:
         start = seen["at"] + F.length(piece["before"])
         end = start + F.coalesce(F.length(piece["value"]), F.lit(0))
-        before = F.right(F.concat(seen["tail"], piece["before"]), F.lit(40))
-        tail = F.right(F.concat(before, F.coalesce(piece["value"], F.lit(""))), F.lit(40))
-        match = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"), before.alias("before"))
+        match = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
         keep = piece["value"].isNotNull() & _valid(kind, piece["value"])
-        return F.struct(end.alias("at"), tail.alias("tail"), F.when(keep, F.concat(seen["found"], F.array(match))).otherwise(seen["found"]).alias("found"))
+        return F.struct(end.alias("at"), F.when(keep, F.concat(seen["found"], F.array(match))).otherwise(seen["found"]).alias("found"))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("found")), step, lambda seen: seen["found"])
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda seen: seen["found"])
+
+
+def _pattern(first: Column, second: Column) -> Column:
+    """Two words in front of a value as a lexical pattern; personal data among them counts by its presence only."""
+    words = F.right(F.lower(F.concat_ws(" ", first, second)), F.lit(CONTEXT_LENGTH))
+    return F.when(F.contains(words, F.lit(MASK)), F.regexp_replace(words, f"{MASK}+", MASK)).otherwise(words)
+
+
+def words_in_context(texts: DataFrame) -> DataFrame:
+    """Every word of every text (``masked``) with the pattern in front of it, but for known personal data."""
+    words = texts.select("row", F.split("masked", r"\s+").alias("words"))
+    shifted = F.arrays_zip(
+        F.concat(F.array(F.lit(None), F.lit(None)), "words").alias("first"), F.concat(F.array(F.lit(None)), "words").alias("second"), F.col("words").alias("word")
+    )
+    each = words.select("row", F.explode(shifted).alias("w")).filter(F.col("w.word").isNotNull() & ~F.contains("w.word", F.lit(MASK)))
+    value = F.btrim("w.word", F.lit(MARKS))
+    return each.select("row", _pattern(F.col("w.first"), F.col("w.second")).alias("pattern"), value.alias("value")).filter(
+        "pattern <> '' AND value <> ''"
+    ).withColumn("value", F.xxhash64("value"))
+
+
+def spans_in_context(texts: DataFrame, found: Column) -> DataFrame:
+    """Each of the spans `found` with the pattern in front of it."""
+    before = F.expr(f"substring(masked, greatest(1, m.start - {3 * CONTEXT_LENGTH} + 1), least(m.start, {3 * CONTEXT_LENGTH}))")
+    words = texts.select("row", "masked", F.explode(found).alias("m")).withColumn("before", F.split(before, r"\s+"))
+    pattern = _pattern(F.get("before", F.size("before") - 3), F.get("before", F.size("before") - 2))
+    return words.select("row", "m.start", "m.end", pattern.alias("pattern"), F.xxhash64("m.value").alias("value")).filter("pattern <> ''")
 
 
 def confident_patterns(edges: DataFrame) -> DataFrame:
@@ -89,22 +116,21 @@ def confident_patterns(edges: DataFrame) -> DataFrame:
 def grow_patterns(standing: DataFrame, known: DataFrame) -> DataFrame:
     """Confident patterns, where values found behind them count as known in the next turn, until nothing new is found.
 
-    `standing` has pattern and value of every word in its context, `known` those of personal
-    data. Only patterns in front of enough known values are followed, so few pairs are kept.
+    `standing` has pattern and value of every other word, `known` those of personal data. Only patterns in front of enough known values are followed, so few pairs are kept.
     """
     values = save(known.select("value").distinct(), "private-known")
     before = known
     while True:
         likely = before.groupBy("pattern").agg(F.count_distinct("value").alias("seeds")).filter(F.col("seeds") >= MIN_SEEDS)
         likely = save(likely.select("pattern"), "private-likely")
-        pairs = standing.join(likely, "pattern", "left_semi").select("pattern", "value").distinct()
+        pairs = known.unionByName(standing.select("pattern", "value")).join(likely, "pattern", "left_semi").distinct()
         edges = save(pairs.join(values.withColumn("seed", F.lit(True)), "value", "left").fillna(False, "seed"), "private-edges")
         patterns = save(confident_patterns(edges), "private-confident")
         new = save(edges.filter(~F.col("seed")).join(patterns, "pattern", "left_semi").select("value").distinct(), "private-new")
         if new.isEmpty():
             return patterns
         values = save(values.unionAll(new), "private-known")
-        before = standing.join(values, "value", "left_semi")
+        before = known.unionByName(standing.select("pattern", "value").join(values, "value", "left_semi"))
 
 
 def find_private_data(documents: DataFrame) -> DataFrame:
@@ -121,20 +147,18 @@ def find_private_data(documents: DataFrame) -> DataFrame:
         whole_text().alias("text"),
         *(find_matches(whole_text(), p, k).alias(k) for k, p in zip(KINDS, (EMAIL, IP, CARD, PHONE), strict=True)),
     )
-    matches = save(matches, "private-matches")
-
-    def in_context(found: Column) -> DataFrame:
-        context = F.lower(F.regexp_extract("m.before", CONTEXT, 1)).alias("pattern")
-        words = matches.select("row", F.explode(found).alias("m"))
-        return words.select("row", "m.start", "m.end", context, F.xxhash64("m.value").alias("value")).filter("pattern <> ''")
-
     known = F.concat(*KINDS)
-    apart = F.filter(
-        find_matches(F.col("text"), VALUE, "value"), lambda v: ~F.exists(known, lambda k: (v["start"] < k["end"]) & (k["start"] < v["end"]))
-    )
-    seeds, others = in_context(known), in_context(apart)
-    patterns = grow_patterns(seeds.unionByName(others), seeds)
+    masked = F.aggregate(known, F.col("text"), lambda text, m: F.replace(text, m["value"], F.repeat(F.lit(MASK), m["end"] - m["start"])))
+    matches = save(matches.withColumn("masked", F.when(F.size(known) > 0, masked).otherwise(F.col("text"))).drop("text"), "private-matches")
+
+    words = words_in_context(matches)
+    seeds = spans_in_context(matches, known).select("pattern", "value")
+    patterns = grow_patterns(words, seeds)
     span = F.struct("start", "end")
+    # Only texts with a confident pattern are searched for the places of its values.
+    rows = words.join(patterns, "pattern", "left_semi").select("row").distinct() if not patterns.isEmpty() else matches.select("row").limit(0)
+    likely = save(matches.select("row", "masked").join(rows, "row", "left_semi"), "private-likely-texts")
+    others = spans_in_context(likely, find_matches(F.col("masked"), VALUE, "value"))
     more = others.join(patterns, "pattern", "left_semi").groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("other"))
     none = F.array().cast("array<struct<start:int,end:int>>")
     spans = (F.transform(k, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))).alias(k) for k in KINDS)
