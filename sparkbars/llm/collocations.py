@@ -266,7 +266,7 @@ def find_collocations(documents: DataFrame, top: int = TOP) -> DataFrame:
     best = score_phrases(words, phrases).withColumn("rank", F.row_number().over(part)).filter(F.col("rank") <= top)
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= top)
     total = words.filter("phrase = ''").select("lang", "n")
-    return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return ranked.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:

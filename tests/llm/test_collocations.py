@@ -65,7 +65,9 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, budget):
 def test_only_the_best_are_kept(spark):
     rows = made_up_texts()
     frame = spark.createDataFrame(rows, "text string, lang string")
-    assert sorted(map(tuple, collocations.find_collocations(frame, top=7).collect())) == plain_collocations(rows, top=7)
+    found = collocations.find_collocations(frame, top=7)
+    assert sorted(map(tuple, found.collect())) == plain_collocations(rows, top=7)
+    assert {t for c, t in found.dtypes if c not in ("lang", "phrase")} == {"bigint"}
 
 
 def test_documents_without_frequent_phrases(spark):
