@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from sparkbars.llm.tables import whole_text
 from sparkbars.sources.klines import read_table
 
 WORD = re.compile(r"\w+")
-CHAIN = 128  # words per chain; longer texts are several chains, so a batch needs this many steps
+CHAIN = 128  # words per chain; longer texts are several linked chains, so a batch needs this many steps
 MIN_DOCUMENTS = 5  # toxic documents that a telling spelling must stand in
 MIN_ODDS = 50.0  # how much more often than in clean ones
 TRAINING_ROWS = 3000  # labelled documents that the field is fitted on
@@ -46,6 +47,7 @@ class Chains:
     width: np.ndarray  # chains still running at each step
     start: np.ndarray  # where each step begins
     text_of: np.ndarray  # text of each chain, longest chain first
+    parts: list[np.ndarray]  # first chains of all texts, then second chains where there are any; longest text first
 
 
 def lay_out(lengths: np.ndarray) -> Chains:
@@ -60,7 +62,10 @@ def lay_out(lengths: np.ndarray) -> Chains:
     width = np.array([(size > t).sum() for t in range(size.max(initial=0))], dtype=int)
     start = np.cumsum(width) - width
     step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    return Chains(start[step] + np.repeat(rank, size), width, start, text_of[order])
+    longest = np.argsort(-pieces, kind="stable")
+    heads = (np.cumsum(pieces) - pieces)[longest]
+    parts = [rank[heads[: np.searchsorted(-pieces[longest], -k)] + k] for k in range(pieces.max(initial=0))]
+    return Chains(start[step] + np.repeat(rank, size), width, start, text_of[order], parts)
 
 
 @dataclass
@@ -74,24 +79,55 @@ class Tagger:
     def word_value(self, word: str) -> float:
         return float(sum(self.weights[bucket(f)] for f in spellings(word)))
 
-    def marginals(self, values: np.ndarray, chains: Chains, pairs: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-        """Each word's toxic probability, each chain's log mass, and expected tag changes if asked for.
+    def forward(self, lift: np.ndarray, chains: Chains, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Toxic probability and mass at each word given those up to it, then at each chain's end and over all of it.
 
-        The tagging without any toxic word has weight 1, so the mass is 1 over its probability.
+        `before` is the probability that the word before each chain is toxic.
         """
         into, out, stay = np.exp(self.moves)
-        lift = np.empty_like(values)
-        lift[chains.place] = np.exp(np.clip(values, -30, 30))
         ahead, total = np.empty_like(lift), np.empty_like(lift)
-        log_mass = np.zeros(len(chains.text_of))
-        toxic = np.zeros(len(chains.text_of))
+        log_mass, toxic = np.zeros(len(before)), before.copy()
         for s, n in zip(chains.start, chains.width, strict=True):
             at, p = slice(s, s + n), toxic[:n]
             hit = lift[at] * (into * (1 - p) + stay * p)
             total[at] = 1 - p + out * p + hit
             log_mass[:n] += np.log(total[at])
             ahead[at] = toxic[:n] = hit / total[at]
-        clean_after, toxic_after = np.ones(len(toxic)), np.ones(len(toxic))
+        return ahead, total, toxic, log_mass
+
+    def borders(self, lift: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
+        """What the rest of its text says about the word before each chain and about its last word.
+
+        A chain maps the tag before it to the tag at its end, with two masses for each. These
+        maps are handed on along the text, so cutting a text changes nothing.
+        """
+        before, after = np.zeros(len(chains.text_of)), np.ones((len(chains.text_of), 2))
+        if len(chains.parts) < 2:
+            return before, after
+        ends, masses = zip(*(self.forward(lift, chains, np.full(len(before), tag))[2:] for tag in (0.0, 1.0)), strict=True)
+        gain = np.exp(np.column_stack(masses) - np.maximum(*masses)[:, None])
+        end = np.column_stack(ends)
+        through = np.stack([gain * (1 - end), gain * end], axis=2)  # chain, tag before it, tag at its end
+        links = [(left[: len(right)], right) for left, right in pairwise(chains.parts)]
+        for left, right in links:
+            clean, toxic = ((1 - before[left])[:, None] * through[left, 0] + before[left][:, None] * through[left, 1]).T
+            before[right] = toxic / (clean + toxic)
+        for left, right in reversed(links):
+            clean, toxic = (through[right] * after[right][:, None, :]).sum(axis=2).T
+            after[left] = np.column_stack([clean, toxic]) / ((1 - before[right]) * clean + before[right] * toxic)[:, None]
+        return before, after
+
+    def marginals(self, values: np.ndarray, chains: Chains, pairs: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+        """Each word's toxic probability, each chain's log mass, and expected tag changes if asked for.
+
+        The tagging without any toxic word has weight 1, so the mass is 1 over its probability.
+        """
+        into, out, stay = np.exp(self.moves)
+        lift = np.empty_like(values)
+        lift[chains.place] = np.exp(np.clip(values, -30, 30))
+        before, after = self.borders(lift, chains)
+        ahead, total, _, log_mass = self.forward(lift, chains, before)
+        clean_after, toxic_after = after.T.copy()
         marginal = np.empty_like(lift)
         changes = np.zeros(3)
         for t in range(len(chains.width) - 1, -1, -1):
@@ -100,7 +136,7 @@ class Tagger:
             c, x = clean_after[:n], toxic_after[:n]
             marginal[at] = ahead[at] * x
             if pairs:
-                p = ahead[chains.start[t - 1] : chains.start[t - 1] + n] if t else np.zeros(n)
+                p = ahead[chains.start[t - 1] : chains.start[t - 1] + n] if t else before[:n]
                 hit = lift[at] * x / total[at]
                 changes += ((1 - p) * into * hit).sum(), (p * out * c / total[at]).sum(), (p * stay * hit).sum()
             hit = lift[at] * x
@@ -133,7 +169,7 @@ def label_words(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
 
 def fit(sample: pd.DataFrame, steps: int = 40) -> Tagger:
     """Fit the field on texts with a grade of 0 (clean) or 1 (toxic)."""
-    texts = [WORD.findall(t.lower()) for t in sample["text"]]
+    texts = [[w.lower() for w in WORD.findall(t)] for t in sample["text"]]
     toxic = sample["grade"].to_numpy(dtype=int)
     tagger = Tagger(np.zeros(BUCKETS), np.array([-4.0, 0.0, 0.0]), np.array([0.0, 1.0, 0.0]))
     lengths = np.array([len(w) for w in texts], dtype=int)
@@ -149,13 +185,9 @@ def fit(sample: pd.DataFrame, steps: int = 40) -> Tagger:
     tags = (marked[codes] & (np.repeat(toxic, lengths) == 1)).astype(float)
 
     chains = lay_out(lengths)
-    laid = np.empty(len(tags))
-    laid[chains.place] = tags
-    seen = np.zeros(3)
-    for t, (s, n) in enumerate(zip(chains.start, chains.width, strict=True)):
-        now = laid[s : s + n]
-        before = laid[chains.start[t - 1] : chains.start[t - 1] + n] if t else np.zeros(n)
-        seen += ((1 - before) * now).sum(), (before * (1 - now)).sum(), (before * now).sum()
+    before = np.concatenate([[0.0], tags[:-1]])
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = 0
+    seen = np.array([((1 - before) * tags).sum(), (before * (1 - tags)).sum(), (before * tags).sum()])
     observed = np.bincount(codes, tags, len(vocabulary))
     optimiser, scale = Adam(0.4), 1 / max(len(texts), 1)
     for _ in range(steps):
@@ -192,7 +224,7 @@ def toxicity(spark: SparkSession, tagger: Tagger) -> Callable[[Column], Column]:
 
 
 def tag_texts(texts: pd.Series, tagger: Tagger, value: WordValues) -> pd.DataFrame:
-    listed = [np.array([value[w] for w in WORD.findall(t.lower())], dtype=float) for t in texts]
+    listed = [np.array([value[w.lower()] for w in WORD.findall(t)], dtype=float) for t in texts]
     lengths = np.array([len(x) for x in listed], dtype=int)
     marginal, mass = tagger.tag(np.concatenate(listed), lengths)
     found = np.concatenate([[0], np.cumsum(marginal >= 0.5)])
@@ -219,11 +251,8 @@ def toxic_runs(text: str, marginal: np.ndarray) -> list[dict[str, int]]:
     """Spans from the first to the last word of each run of toxic words."""
     runs: list[dict[str, int]] = []
     joined = False
-    # Lowering a text may change its length, so the words are found again as they stand.
-    found = [m.span() for m in WORD.finditer(text)]
-    if len(found) != len(marginal):
-        found = [m.span() for m in WORD.finditer("".join(c.lower() if len(c.lower()) == 1 else c for c in text))][: len(marginal)]
-    for (start, end), p in zip(found, marginal, strict=False):
+    for word, p in zip(WORD.finditer(text), marginal, strict=True):
+        start, end = word.span()
         if p < 0.5:
             joined = False
         elif joined:

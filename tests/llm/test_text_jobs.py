@@ -135,7 +135,7 @@ def test_components_of_a_chain(spark):
 
 
 def test_shards_are_level_and_slots_have_no_gaps(odd):
-    cells = [hilbert_shards.category_cell(F.col("source")), hilbert_shards.size_cell(F.length("text"))]
+    cells = [hilbert_shards.category_cells(odd, "source"), hilbert_shards.size_cell(F.length("text"))]
     placed = hilbert_shards.assign_shards(odd, [F.coalesce(c, F.lit(0)) for c in cells], ["doc_id"], shards=5).collect()
     slots = defaultdict(list)
     for r in placed:
@@ -156,6 +156,27 @@ def test_shard_files_hold_every_row_whole(spark, odd, tmp_path):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_columns_of_any_name_go_along(spark, odd, tmp_path):
+    extra = ["start", "task", "place", "row", "tie0", "value", "a.b"]
+    clashing = odd.select("*", *[F.lit(f"own {c}").alias(c) for c in [*extra, "Slot", "size"]])
+    placed = hilbert_shards.shard_documents(clashing, str(tmp_path / "shards"), shards=5)
+    assert placed.count() == odd.count()
+    assert {tuple(r) for r in placed.select(*[f"`{c}`" for c in extra]).collect()} == {tuple(f"own {c}" for c in extra)}
+    assert sorted(c.lower() for c in placed.columns) == sorted([*odd.columns, *extra, "size", "curve", "shard", "slot"])
+
+
+def test_filters_on_language_source_or_size_skip_shards(spark, tmp_path):
+    rows = spark.range(1000).selectExpr(
+        "id AS doc_id", "concat('l', id % 8) AS lang", "concat('s', id % 7) AS source", "repeat('x', int(pow(2, 6 + id % 11))) AS text"
+    )
+    placed = hilbert_shards.shard_documents(rows, str(tmp_path / "shards"), shards=40)
+    for column, wanted in (("lang", "l3"), ("source", "s5"), ("size", 16 + 1024)):
+        ranges = placed.groupBy("shard").agg(F.min(column).alias("low"), F.max(column).alias("high"))
+        assert 0 < ranges.filter(F.lit(wanted).between(F.col("low"), F.col("high"))).count() <= 24, column
+    empty = hilbert_shards.shard_documents(rows.limit(0), str(tmp_path / "none"))
+    assert empty.count() == 0
+
+
 def test_curve_visits_every_cell_by_single_steps():
     for dims, bits in ((2, 4), (3, 3)):
         cells = np.array(list(itertools.product(range(1 << bits), repeat=dims)))
@@ -339,6 +360,31 @@ def test_marginals_equal_a_sum_over_all_taggings():
     assert np.allclose(marginal, [sum(w for t, w in weights.items() if t[i]) / total for i in range(4)])
 
 
+def test_cutting_a_text_into_chains_changes_nothing(monkeypatch):
+    rng = np.random.default_rng(1)
+    tagger = toxic_spans.Tagger(np.zeros(1), np.array([-4.0, 0.3, 3.0]), np.zeros(3))
+    lengths = np.array([7, 0, 40, 1, 12])
+    values = rng.normal(0, 3, lengths.sum())
+
+    def results(size):
+        monkeypatch.setattr(toxic_spans, "CHAIN", size)
+        chains = toxic_spans.lay_out(lengths)
+        return *tagger.tag(values, lengths), tagger.marginals(values, chains, pairs=True)[2]
+
+    whole = results(100)
+    for size in (1, 3, 8):
+        for got, expected in zip(results(size), whole, strict=True):
+            assert np.allclose(got, expected), size
+
+
+def test_spans_follow_letters_that_grow_when_lowered():
+    tagger = toxic_spans.Tagger(np.zeros(1), np.array([-1.0, 0.0, 0.0]), np.array([0.0, 1.0, 0.0]))
+    value = toxic_spans.WordValues(lambda word: 9.0 if word == "vileword" else -9.0)
+    text = "\u0130stanbul is big VileWord here now"  # made up
+    [span] = toxic_spans.tag_texts(pd.Series([text]), tagger, value)["spans"][0]
+    assert text[span["start"] : span["end"]] == "VileWord"
+
+
 def test_grades_rise_with_the_position_and_thresholds_stay_ordered():
     rng = np.random.default_rng(2)
     marks = {0: "junk", 1: "fair", 2: "fine", 3: "best"}
