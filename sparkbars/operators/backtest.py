@@ -148,6 +148,32 @@ def trade_ledger(ledger: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: st
     )
 
 
+def trade_excursions(
+    ledger: DataFrame, high: str, low: str, unit: str, keys: Sequence[str] = SERIES_KEYS, order: str = TIME_COL
+) -> DataFrame:
+    """How far price ran for and against each closed trade while it was held.
+
+    A trade is held on the rows after its entry row up to its exit row. `unit` names the
+    column, read on the entry row, that distances from the entry price are measured in;
+    they are NULL where it is NULL or 0. A row that sells and buys again belongs to the trade sold.
+    """
+    entry_unit = F.last(F.when(F.col("buy"), F.struct(F.col(unit).alias("unit"))), ignorenulls=True)
+    staged = ledger.withColumn("_unit", entry_unit.over(running(series_window(keys, order), -1)))
+    held = staged.filter("sell OR (held AND NOT buy)").withColumn("_trade", F.col("trade_id") - F.col("buy").cast("int"))
+    sold = F.first(F.when(F.col("sell"), F.struct("entry_time", F.col(order).alias("exit_time"), "entry_price", "ret")), ignorenulls=True)
+    trades = held.groupBy(*keys, "_trade").agg(
+        sold.alias("_sold"),
+        F.count(F.lit(1)).alias("held_bars"),
+        F.max(high).alias("best_price"),
+        F.min(low).alias("worst_price"),
+        F.first("_unit.unit").alias(unit),
+    )
+    closed = trades.filter("_sold IS NOT NULL").select(*keys, "_sold.*", "held_bars", "best_price", "worst_price", unit)
+    return closed.withColumns(
+        {f"{side}_distance": F.try_divide(F.col(f"{side}_price") - F.col("entry_price"), F.col(unit)) for side in ("best", "worst")}
+    )
+
+
 def fills(
     ledger: DataFrame,
     fee_rate: float = DEFAULT_FEE,
@@ -209,14 +235,16 @@ def performance_summary(
     keys: Sequence[str] = SERIES_KEYS,
     order: str = TIME_COL,
     periods_per_year: float = REPORT_PERIODS,
+    counted: Sequence[str] = (),
 ) -> DataFrame:
     """The six statistics per series from a ledger of :func:`simulate_long_only`.
 
+    For each flag in `counted`, the number of rows where it is true comes along under its name.
     A series with fewer than two bars has no equity row and gives no row.
     """
     curve = ledger.filter("walked")
     e0 = F.col(initial_equity) if isinstance(initial_equity, str) else F.lit(float(initial_equity))
-    cols = [*keys, order, "equity", "sell"] + ([initial_equity] if isinstance(initial_equity, str) else [])
+    cols = [*keys, order, "equity", "sell", *counted] + ([initial_equity] if isinstance(initial_equity, str) else [])
     measured = add_curve_measures(curve.select(*cols), keys, order).withColumn("_e0", e0)
     stats = measured.groupBy(*keys).agg(
         F.first("_e0").alias("initial_equity"),
@@ -225,6 +253,7 @@ def performance_summary(
         F.avg("ret").alias("_mean"),
         F.stddev_pop("ret").alias("_sd"),
         F.count_if(F.col("sell")).alias("num_trades"),
+        *[F.count_if(F.col(c)).alias(c) for c in counted],
     )
     return stats.select(
         *keys,
@@ -234,6 +263,7 @@ def performance_summary(
         "max_drawdown",
         sharpe_expr(F.col("_mean"), F.col("_sd"), periods_per_year).alias("sharpe_approx"),
         F.col("num_trades").cast("long"),
+        *counted,
     )
 
 
@@ -329,5 +359,6 @@ __all__ = [
     "sharpe_expr",
     "sharpe_ratio",
     "simulate_long_only",
+    "trade_excursions",
     "trade_ledger",
 ]

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.functions.columns import interval_ms
+from sparkbars.functions.columns import interval_ms, price_decimal
 from sparkbars.operators.asof import latest_known
 from sparkbars.operators.backtest import DEFAULT_FEE
+from sparkbars.operators.indicators import add_exact_sums
+from sparkbars.operators.signals import cross_flags, exact_cross_sign, sma_cross
 from sparkbars.plans.common import table
 from sparkbars.sources.klines import bars_from_klines
-from sparkbars.sources.snapshots import BAR_MINUTES, closed_bars
+from sparkbars.sources.snapshots import BAR_MINUTES, closed_bars, closed_flag, ntz_as_utc
 
 
 def closed_positions(log: DataFrame) -> DataFrame:
@@ -58,3 +60,32 @@ def live_trade_results(spark: SparkSession, base_dir: str, fee_rate: float = DEF
         (F.col("qty") * (received - paid)).alias("profit"),
         (F.try_divide(received, paid) - 1.0).alias("ret"),
     )
+
+
+def signal_repaint(spark: SparkSession, base_dir: str, fast: int = 20, slow: int = 50) -> DataFrame:
+    """For every polled bar that was still forming, its crossover flags then and once it had closed.
+
+    The flags seen then take the bar's close of that poll and the closed bars before it. A bar
+    that no poll shows closed has NULL final values. Sums are exact, so equal closes give equal flags.
+    """
+    snapshots = table(spark, base_dir, "bar_snapshots")
+    seen = snapshots.filter(~closed_flag()).dropDuplicates(["snapshot_id", "ts"])
+    seen = seen.select("snapshot_id", "ts", "symbol", "polled_at", F.col("close").alias("seen_close"))
+    bars = closed_bars(snapshots)
+    summed = add_exact_sums(bars, "close", [fast - 1, fast, slow - 1, slow], ["symbol"], "ts")
+    summed = summed.withColumn("before", exact_cross_sign(fast, slow))
+    sums = [f"_sum{fast - 1}", f"_sum{slow - 1}"]
+    earlier = F.timestamp_micros(F.unix_micros(ntz_as_utc("ts")) - 1)
+    known = latest_known(seen.withColumn("_earlier", earlier), "_earlier", summed, "bar_time", ["before", *sums])
+    close = price_decimal("seen_close")
+    added = known.withColumns({f"_with{n}": F.col(f"_sum{n - 1}") + close for n in (fast, slow)})
+    flags = cross_flags(exact_cross_sign(fast, slow, "_with"), F.col("before"))
+    final = sma_cross(bars, fast, slow, keys=["symbol"], order="ts").select(
+        "symbol", "ts", F.col("close").alias("final_close"), F.col("signal_long").alias("final_long"), F.col("signal_exit").alias("final_exit")
+    )
+    judged = added.withColumns({"seen_long": flags["signal_long"], "seen_exit": flags["signal_exit"]}).join(final, ["symbol", "ts"], "left")
+    changed = (F.col("seen_long") != F.col("final_long")) | (F.col("seen_exit") != F.col("final_exit"))
+    return judged.select(
+        "snapshot_id", "ts", "symbol", "polled_at", "seen_close", "seen_long", "seen_exit",
+        "final_close", "final_long", "final_exit", changed.alias("repainted"),
+    )

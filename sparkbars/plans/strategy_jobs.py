@@ -13,6 +13,8 @@ from sparkbars import SERIES_KEYS
 from sparkbars.functions.columns import running, series_window
 from sparkbars.operators import backtest as bt
 from sparkbars.operators import signals as sg
+from sparkbars.operators.daily_limit import limit_daily_loss
+from sparkbars.operators.indicators import add_atr
 from sparkbars.plans.common import money, ratio, report_stats, tradable_bars, work_dir
 
 K = list(SERIES_KEYS)
@@ -123,6 +125,37 @@ def indicator_strategy_evaluation(spark: SparkSession, base_dir: str) -> DataFra
     return out.select(*K, "strategy", *[c for c in out.columns if c not in (*K, "strategy")])
 
 
+def daily_limit_evaluation(spark: SparkSession, base_dir: str, limit: float = 0.03) -> DataFrame:
+    """Statistics of each named strategy when nothing is bought for the rest of a day that lost `limit` of its equity.
+
+    ``breached_days`` counts such days, ``blocked_entries`` the purchases that the rule prevented.
+    """
+    parts = []
+    for name in sg.STRATEGIES:
+        sig = sg.signals_in_blocks(tradable_bars(spark, base_dir).select(*SIG_INPUT), name)
+        limited = limit_daily_loss(sig.select(*FLAGGED, "tradable_extra"), limit)
+        ledger = bt.simulate_long_only(limited).withColumns(
+            {"breached_days": F.col("open_time").eqNullSafe(F.col("breach_time")), "blocked_entries": F.col("blocked") & ~F.col("held")}
+        )
+        counts = ["breached_days", "blocked_entries"]
+        stats = report_stats(bt.performance_summary(ledger, counted=counts), [*K, *counts])
+        parts.append(stats.select(*K, F.lit(name).alias("strategy"), *[c for c in stats.columns if c not in (*K, *counts)], *counts))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def trade_excursions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best and worst price during each closed trade of the named strategies, and their distance from entry in ATRs."""
+    parts = []
+    for name in sg.STRATEGIES:
+        sig = sg.signals_in_blocks(tradable_bars(spark, base_dir).select(*SIG_INPUT), name)
+        ledger = bt.simulate_long_only(add_atr(sig.select(*FLAGGED, "high", "low", "tradable_extra")))
+        parts.append(bt.trade_excursions(ledger, "high", "low", "atr_14").withColumn("strategy", F.lit(name)))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(
+        *K, "strategy", "entry_time", "exit_time", "entry_price", ratio("ret").alias("ret"), "held_bars", "best_price", "worst_price",
+        "atr_14", F.col("best_distance").alias("best_atr"), F.col("worst_distance").alias("worst_atr"),
+    )
+
+
 def portfolio_equity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily growth and drawdown of equal stakes on all series, per named strategy."""
     curves = [
