@@ -3,8 +3,9 @@
 Which entry is taken depends on when the previous position was closed, and
 the levels depend on that entry, so this path-dependent state has no closed
 form in window functions. The transition is one small function shared by the
-batch job (run per series with ``applyInPandas``) and the streaming job (run
-per symbol with ``applyInPandasWithState``).
+batch job and the streaming job (run per symbol with ``applyInPandasWithState``).
+After an exit signal no position is open, so the batch job cuts a series there
+and walks the stretches on their own, with ``applyInPandas``.
 
 Rules, per bar in time order, priced at the bar's close: when flat, an entry
 signal opens a long position with stop ``close - stop_mult*atr`` and target
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkbars import SERIES_KEYS, TIME_COL
+from sparkbars.functions.columns import running, series_window
 
 
 @dataclass
@@ -98,7 +100,7 @@ TRADE_FIELDS = [
 ]
 
 
-def _trades_kernel(keys, order, notional, stop_mult, target_mult, trailing):
+def _trades_kernel(keys, order, notional, stop_mult, target_mult, trailing, still_open):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort")
         state = BracketState()
@@ -115,6 +117,8 @@ def _trades_kernel(keys, order, notional, stop_mult, target_mult, trailing):
                 pos, reason = event[1], event[2]
                 out.append((pos.entry_time, t, pos.entry_price, close, pos.qty,
                             initial_stop if not trailing else pos.stop_loss, pos.take_profit, reason))
+        if still_open and state.active:
+            out.append((state.entry_time, None, state.entry_price, None, state.qty, state.stop_loss, state.take_profit, None))
         res = pd.DataFrame(out, columns=[f for f, _ in TRADE_FIELDS])
         for i, k in enumerate(keys):
             res.insert(i, k, pdf[k].iloc[0])
@@ -132,19 +136,23 @@ def bracket_trades(
     trailing: bool = False,
     keys: Sequence[str] = SERIES_KEYS,
     order: str = TIME_COL,
+    still_open: bool = False,
 ) -> DataFrame:
-    """Closed trades of the bracket rule per series.
+    """Closed trades of the bracket rule per series; with `still_open` also the one open at the end, without exit.
 
-    `sig` needs ``close``, ``signal_long``, ``signal_exit`` and `atr_col`. One
-    series at a time is held in executor memory, as narrow rows.
+    `sig` needs ``close``, ``signal_long``, ``signal_exit`` and `atr_col`. The rows from
+    one exit signal to the next are held in executor memory, as narrow rows.
     """
     keys = list(keys)
     narrow = sig.select(*keys, order, "close", "signal_long", "signal_exit", F.col(atr_col).alias("atr"))
     schema = T.StructType(
         [T.StructField(k, sig.schema[k].dataType) for k in keys] + [T.StructField(f, t) for f, t in TRADE_FIELDS]
     )
-    return narrow.groupBy(*keys).applyInPandas(
-        _trades_kernel(keys, order, notional, stop_mult, target_mult, trailing), schema
+    # A bar that signals both ways may also open a position, so it ends no stretch.
+    flat_after = F.col("signal_exit") & ~F.coalesce("signal_long", F.lit(False)) & (F.nanvl("close", F.lit(None)).isNotNull())
+    stretch = F.count_if(flat_after).over(running(series_window(keys, order), -1))
+    return narrow.withColumn("_stretch", stretch).groupBy(*keys, "_stretch").applyInPandas(
+        _trades_kernel(keys, order, notional, stop_mult, target_mult, trailing, still_open), schema
     )
 
 

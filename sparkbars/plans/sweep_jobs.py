@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from sparkbars import SERIES_KEYS
 from sparkbars.functions.columns import INTERVAL_MS, running, series_window
 from sparkbars.operators import backtest as bt
+from sparkbars.operators import brackets as br
 from sparkbars.operators import sweep as sw
+from sparkbars.operators.indicators import add_atr
 from sparkbars.operators.ranking import global_rank
 from sparkbars.operators.resample import resample_bars
 from sparkbars.plans.common import money, ratio, table, tradable_bars, work_dir
@@ -151,16 +153,62 @@ def select_best_strategy(
     bars = tradable_bars(spark, base_dir).filter(
         F.col("open_time").between(end - F.make_dt_interval(F.lit(days)), end)
     )
+    return record_winners(spark, base_dir, bars, winners_table or work_dir(spark, "selected_strategies"))
+
+
+def record_winners(spark: SparkSession, base_dir: str, bars: DataFrame, path: str) -> DataFrame:
+    """Score all configurations on `bars` and write each series' winners, with their parameters, to the new table `path`."""
     report = sweep_results(spark, base_dir, bars)
     by_sharpe = sw.pick_best(report, "sharpe_approx").select(*K, *CONFIG_COLS, "sharpe_approx")
     by_return = sw.pick_best(report, "total_return").select(
         *K, F.col("config_id").alias("return_config_id"), "total_return"
     )
-    path = winners_table or work_dir(spark, "selected_strategies")
     reported(by_sharpe.join(by_return, K)).write.parquet(path)
     return spark.read.parquet(path)
 
 
+TRADED_FROM = dt.datetime(2025, 6, 23, tzinfo=dt.timezone.utc)
+
+
+def trade_recorded_winner(
+    spark: SparkSession, base_dir: str, since: dt.datetime = TRADED_FROM, days: int = 365, winners_table: str | None = None
+) -> DataFrame:
+    """Buys and sells of each series' winner over the `days` before `since`, traded on the bars from then on.
+
+    The winners are recorded once in the new table `winners_table` (default: one under
+    ``spark.checkpoint.dir``). A later run trades from that table with :func:`recorded_winner_events`.
+    """
+    start = F.lit(since).cast("timestamp")
+    times = F.col("open_time")
+    bars = tradable_bars(spark, base_dir).filter((times >= start - F.make_dt_interval(F.lit(days))) & (times < start))
+    path = winners_table or work_dir(spark, "recorded_winners")
+    record_winners(spark, base_dir, bars, path)
+    return recorded_winner_events(spark, base_dir, path, since)
+
+
+def recorded_winner_events(spark: SparkSession, base_dir: str, winners_table: str, since: dt.datetime) -> DataFrame:
+    """One row per buy and sell from `since` on, following the configurations recorded in `winners_table`.
+
+    A position of 100 in money is opened at the close with a stop one ATR below and a target two
+    above, and closed on the exit signal, the stop or the target. Signals and ATRs know the whole
+    history of a series. No order is sent.
+    """
+    bars = tradable_bars(spark, base_dir)
+    winners = spark.read.parquet(winners_table).select(*K, "config_id")
+    signals = sw.chosen_signals(bars, grid(spark, base_dir), winners)
+    ranges = add_atr(bars.select(*K, "open_time", "high", "low", "close")).select(*K, "open_time", "atr_14")
+    rows = signals.join(ranges, [*K, "open_time"]).filter(F.col("open_time") >= F.lit(since).cast("timestamp"))
+    rows = rows.withColumn("signal_long", F.col("signal_long") & (F.col("close") > 0))
+    trades = br.bracket_trades(rows, keys=[*K, "config_id"], still_open=True)
+    nothing = F.lit(None).cast("string")
+    events = F.array(
+        F.struct(F.col("entry_time").alias("open_time"), F.lit("BUY").alias("event"), F.col("entry_price").alias("price"), nothing.alias("reason")),
+        F.struct(F.col("exit_time").alias("open_time"), F.lit("SELL").alias("event"), F.col("exit_price").alias("price"), F.col("exit_reason").alias("reason")),
+    )
+    listed = trades.withColumn("_event", F.explode(events)).filter("_event.open_time IS NOT NULL")
+    return listed.select(*K, "_event.open_time", "config_id", "_event.event", "_event.price", "qty", "stop_loss", "take_profit", "_event.reason")
+
+
 # Coarser timeframes built from 1-minute bars, with their lengths in milliseconds.
 TIMEFRAMES = ("5m", "15m", "1h", "4h", "1d")
 
