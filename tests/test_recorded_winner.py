@@ -42,7 +42,7 @@ def test_events_follow_the_recorded_configuration(spark, data_dir, tmp_path):
 
 
 def test_stretches_between_exit_signals_change_no_trade(spark):
-    closes = [10.0, 11, 12, 9, 10, 13, 12, 8, 9, 10]  # made-up prices
+    closes = [10.0, 11.0, 12.0, 9.0, 10.0, 13.0, 12.0, 8.0, 9.0, 10.0]  # made-up prices
     long, leave = {0, 4, 6, 8}, {2, 6, 7}  # bar 6 signals both ways
     rows = [("S", "1h", dt.datetime(2024, 1, 1, i), c, i in long, i in leave, 5.0) for i, c in enumerate(closes)]
     sig = spark.createDataFrame(rows, "symbol string, interval string, open_time timestamp, close double, signal_long boolean, signal_exit boolean, atr_14 double")
