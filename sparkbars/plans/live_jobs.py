@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.functions.columns import interval_ms, price_decimal
+from sparkbars.functions.columns import interval_ms, price_decimal, series_window
 from sparkbars.operators.asof import latest_known
-from sparkbars.operators.backtest import DEFAULT_FEE
+from sparkbars.operators.backtest import DEFAULT_FEE, performance_summary, simulate_long_only
 from sparkbars.operators.indicators import add_exact_sums
 from sparkbars.operators.signals import cross_flags, exact_cross_sign, sma_cross
 from sparkbars.plans.common import table
@@ -30,14 +30,14 @@ def closed_positions(log: DataFrame) -> DataFrame:
 
 
 def market_prices(spark: SparkSession, base_dir: str, symbols: DataFrame) -> DataFrame:
-    """Closes of `symbols` with the bar's open time and when it closed.
+    """Opens and closes (``exit_price``) of `symbols` with the bar's open time and when it closed.
 
     Polled bars come first; symbols that are not polled take the finest bars landed for them.
     """
     minutes = F.make_dt_interval(mins=F.lit(BAR_MINUTES))
     snapshots = table(spark, base_dir, "bar_snapshots")
     polled = closed_bars(snapshots.join(symbols, "symbol", "left_semi")).select(
-        "symbol", F.col("bar_time").alias("price_time"), (F.col("bar_time") + minutes).alias("known_at"), F.col("close").alias("exit_price")
+        "symbol", F.col("bar_time").alias("price_time"), (F.col("bar_time") + minutes).alias("known_at"), "open", F.col("close").alias("exit_price")
     )
     rest = symbols.join(snapshots, "symbol", "left_anti")
     landed = table(spark, base_dir, "klines").join(rest, "symbol", "left_semi").withColumn("_step", interval_ms("interval"))
@@ -45,7 +45,7 @@ def market_prices(spark: SparkSession, base_dir: str, symbols: DataFrame) -> Dat
     bars = bars_from_klines(landed.join(finest, ["symbol", "_step"]).drop("_step")).filter("close IS NOT NULL")
     closes = F.timestamp_millis(F.unix_millis("open_time") + interval_ms("interval"))
     return polled.unionByName(
-        bars.select("symbol", F.col("open_time").alias("price_time"), closes.alias("known_at"), F.col("close").alias("exit_price"))
+        bars.select("symbol", F.col("open_time").alias("price_time"), closes.alias("known_at"), "open", F.col("close").alias("exit_price"))
     )
 
 
@@ -62,6 +62,40 @@ def live_trade_results(spark: SparkSession, base_dir: str, fee_rate: float = DEF
     )
 
 
+def live_versus_backtest(
+    spark: SparkSession, base_dir: str, fast: int = 20, slow: int = 50, fee_rate: float = DEFAULT_FEE
+) -> DataFrame:
+    """Per live-traded symbol, its return beside that of the SMA crossover and of plain holding.
+
+    All three cover the time from the first live entry to the last exit. The strategy starts flat
+    there, but its averages know the bars before. With fewer than two bars in that time, only the
+    live columns are filled.
+    """
+    trades = live_trade_results(spark, base_dir, fee_rate).filter("ret IS NOT NULL AND entry_time IS NOT NULL")
+    lived = trades.groupBy("symbol").agg(
+        F.min("entry_time").alias("start_time"),
+        F.max("exit_time").alias("end_time"),
+        F.count(F.lit(1)).alias("live_trades"),
+        (F.product(1 + F.col("ret")) - 1).alias("live_return"),
+    )
+    by_time = {"keys": ["symbol"], "order": "price_time"}
+    bars = market_prices(spark, base_dir, lived.select("symbol")).withColumnRenamed("exit_price", "close")
+    flagged = sma_cross(bars, fast, slow, **by_time).join(lived.select("symbol", "start_time", "end_time"), "symbol")
+    during = flagged.filter("price_time >= start_time AND known_at <= end_time").select(
+        "symbol", "price_time", "open", "close", "signal_long", "signal_exit"
+    )
+    during = during.withColumn("next_open", F.lead("open").over(series_window(["symbol"], "price_time")))
+    strategy = performance_summary(simulate_long_only(during, fee_rate=fee_rate, **by_time), **by_time)
+    held = during.groupBy("symbol").agg(F.min_by("open", "price_time").alias("_bought"), F.max_by("close", "price_time").alias("_sold"))
+    hold_return = F.when(F.col("_bought") > 0, F.col("_sold") * (1 - fee_rate) / (F.col("_bought") * (1 + fee_rate)) - 1)
+    tested = strategy.join(held, "symbol").select(
+        "symbol", F.col("total_return").alias("strategy_return"), F.col("num_trades").alias("strategy_trades"), hold_return.alias("hold_return")
+    )
+    return lived.join(tested, "symbol", "left").select(
+        "symbol", "start_time", "end_time", "live_trades", "live_return", "strategy_return", "strategy_trades", "hold_return"
+    )
+
+
 def signal_repaint(spark: SparkSession, base_dir: str, fast: int = 20, slow: int = 50) -> DataFrame:
     """For every polled bar that was still forming, its crossover flags then and once it had closed.
 
