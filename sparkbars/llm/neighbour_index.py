@@ -20,13 +20,16 @@ from sparkbars.llm.hashed_text import Adam
 from sparkbars.llm.tables import save
 from sparkbars.sources.klines import read_table
 
-SAMPLE_VECTORS = 8000  # vectors that the partitions are learned from
-PARTITIONS = 32
+SAMPLE_VECTORS = 8000  # vectors that the partitions are learned from, or more if there are many partitions
+SAMPLE_PER_PARTITION = 30
+PARTITIONS = 32  # at least; their number grows with the table
+MOST_PARTITIONS = 1024
+PARTITION_ROWS = 20_000
 NEIGHBOURS = 10  # edges per vector of the graph
 HIDDEN = 64
 TRIAL_VECTORS = 1000  # more vectors, on which the number of partitions to visit is found
 TARGET_RECALL = 0.95
-BLOCK_ROWS = 4000  # vectors of a partition that one task compares with its queries
+BLOCK_ROWS = 4000  # vectors of a partition that are compared with as many of its queries in one go
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -166,8 +169,9 @@ def nearest_in_block(block: pd.DataFrame, count: int) -> pd.DataFrame:
     if len(pool):
         # Of equal vectors only the smallest ids can win, so the others need no comparison.
         _, same = np.unique(pool, axis=0, return_inverse=True)
-        again = pd.Series(same.ravel()).groupby(same.ravel()).cumcount().to_numpy()
-        pool, pool_ids = pool[again <= count], pool_ids[again <= count]
+        kept = pd.DataFrame({"same": same.ravel(), "id": pool_ids}).drop_duplicates()
+        kept = kept.index[kept.groupby("same").cumcount() <= count]
+        pool, pool_ids = pool[kept], pool_ids[kept]
         rough = unit(vectors[asks]) @ unit(pool).T
         for query_id, query, near in zip(ids[asks], vectors[asks], rough, strict=True):
             near = np.where(pool_ids == query_id, -np.inf, near)
@@ -180,21 +184,53 @@ def nearest_in_block(block: pd.DataFrame, count: int) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
+def best_of_visits(placed: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    """The `count` nearest vectors of each query in the partitions that it visits, as the array ``best``.
+
+    Vectors and queries of a partition are both cut into blocks, and each pair of blocks is
+    one piece of work, so a crowded partition or a popular one needs no more memory.
+    """
+    asked = queries.select("vec_id", "vector", F.explode("visits").alias("home"))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
+
+    # One row per partition that has vectors and queries.
+    sizes = F.broadcast(save(blocks(placed, "blocks").join(blocks(asked, "turns"), "home"), "vector-blocks"))
+
+    def own(number: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(number)).cast("int")
+
+    def every(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    pool = placed.join(sizes, "home").select("home", own("blocks").alias("block"), every("turns").alias("turn"), "vec_id", "vector", F.lit(False).alias("asks"))
+    visitors = asked.join(sizes, "home").select("home", every("blocks").alias("block"), own("turns").alias("turn"), "vec_id", "vector", F.lit(True).alias("asks"))
+    found = pool.unionByName(visitors).groupBy("home", "block", "turn").applyInPandas(
+        lambda block: nearest_in_block(block, count), "query_id long, vec_id long, score double"
+    )
+    best = F.sort_array(F.collect_set(F.struct((-F.col("score")).alias("far"), "vec_id", "score")))
+    return found.groupBy("query_id").agg(F.slice(best, 1, count).alias("best"))  # at most `count` rows per visited block
+
+
 def search(embeddings: DataFrame, is_query: Column, count: int = 5, recall: float = TARGET_RECALL) -> DataFrame:
     """The `count` nearest rows of each query row, by cosine.
 
     `embeddings` has vec_id and embedding; other columns are ignored. Vectors that are
     NULL, zero, or hold NULL or non-finite components take no part. All vectors must have
     the same length. Returns query_id, `rank` from 1, vec_id and `score`; ties go to the
-    smaller vec_id. A row is never its own neighbour.
+    smaller vec_id. A row is never its own neighbour. A query gets fewer than `count` rows
+    only if the table has no more. Rows that repeat a vec_id with its vector count once.
     """
     spark = embeddings.sparkSession
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asks"))
     rows = rows.filter(usable(F.col("vector")))
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS + TRIAL_VECTORS).select("vector").toPandas()
+    parts = min(max(PARTITIONS, embeddings.count() // PARTITION_ROWS), MOST_PARTITIONS)
+    learned = max(SAMPLE_VECTORS, SAMPLE_PER_PARTITION * parts)
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(learned + TRIAL_VECTORS).select("vector").toPandas()
     vectors = unit(np.array(sample["vector"].tolist(), dtype=np.float64)) if len(sample) else np.empty((0, 1))
     held = min(TRIAL_VECTORS, len(vectors) // 5)
-    router = fit_router(vectors[held:])
+    router = fit_router(vectors[held:], parts)
     probes = probes_needed(router, vectors[held:], vectors[:held], count, recall)
     shared = spark.sparkContext.broadcast(router)
 
@@ -206,21 +242,14 @@ def search(embeddings: DataFrame, is_query: Column, count: int = 5, recall: floa
                 yield batch.assign(home=ranked[:, 0], visits=[r.tolist() if q else [] for r, q in zip(ranked, batch["asks"], strict=True)])
 
     placed = save(rows.mapInPandas(place, "vec_id long, vector array<double>, asks boolean, home int, visits array<int>"), "vector-index")
-    # A crowded partition is cut into blocks, and its queries visit every block.
-    sizes = placed.groupBy("home").count().select("home", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
-    sizes = F.broadcast(save(sizes, "vector-blocks"))  # one row per partition
-    pool = placed.join(sizes, "home").select(
-        "home", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"), "vec_id", "vector", F.lit(False).alias("asks")
-    )
-    queries = placed.filter("asks").select("vec_id", "vector", F.explode("visits").alias("home")).join(sizes, "home").select(
-        "home", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "vec_id", "vector", F.lit(True).alias("asks")
-    )
-    found = pool.unionByName(queries).groupBy("home", "block").applyInPandas(
-        lambda block: nearest_in_block(block, count), "query_id long, vec_id long, score double"
-    )
-    best = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id", "score")))
-    ranked = found.groupBy("query_id").agg(F.slice(best, 1, count).alias("best"))  # at most `count` rows per visited block
-    return ranked.select("query_id", F.posexplode("best").alias("rank", "near")).select(
+    best = save(best_of_visits(placed, placed.filter("asks"), count), "vector-nearest")
+    # The partitions a query visited may hold too few vectors. Such a query visits all of them.
+    short = placed.filter("asks").join(best.filter(F.size("best") >= count), F.col("vec_id") == F.col("query_id"), "left_anti")
+    if not short.isEmpty():
+        everywhere = F.array(*[F.lit(p) for p in range(len(router.layers["lean"]))])
+        again = best_of_visits(placed, short.withColumn("visits", everywhere), count)
+        best = best.filter(F.size("best") >= count).unionByName(again)
+    return best.select("query_id", F.posexplode("best").alias("rank", "near")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), "near.vec_id", "near.score"
     )
 

@@ -289,6 +289,28 @@ def test_search_finds_most_true_neighbours(spark):
     assert hits >= 0.9 * 150
 
 
+def test_search_in_small_blocks_and_with_repeated_rows(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(900, 8)))]
+    asks = F.col("vec_id") % 50 == 0
+
+    def found(data, count=5):
+        table = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+        return sorted(map(tuple, neighbour_index.search(table, asks, count).collect()))
+
+    whole = found(rows)
+    monkeypatch.setattr(neighbour_index, "BLOCK_ROWS", 7)
+    assert found(rows) == whole
+    repeated = found(rows + rows[::3] * 6)
+    assert len({(query, near) for query, _, near, _ in repeated}) == len(repeated) == 18 * 5
+    few = found(rows[:4] * 9)
+    assert [r[:2] for r in few] == [(0, 1), (0, 2), (0, 3)] and {r[2] for r in few} == {1, 2, 3}
+    # One partition a query does not hold 60 vectors; the others must fill the list.
+    monkeypatch.setattr(neighbour_index, "probes_needed", lambda *_: 1)
+    ranks = [r[:2] for r in found(rows, 60)]
+    assert ranks == [(q, rank) for q in range(0, 900, 50) for rank in range(1, 61)]
+
+
 LUHN = lambda d: sum(sum(divmod(2 * int(c), 10)) if i % 2 else int(c) for i, c in enumerate(reversed(d))) % 10 == 0
 FORMATS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
