@@ -20,6 +20,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
 PACK_TOKENS = 8192  # a longer sequence is closed; the next one repeats the turns that it needs
 PACK_CONVERSATIONS = 2048
+FILE_PACKS = 256  # sequences in a file, when they are saved
 PIECE_CHARS = 100_000  # text is tokenized in pieces of at most this length
 
 PACKS = (
@@ -37,6 +39,7 @@ PACKS = (
     "nodes array<struct<start: int, end: int, parent: int, loss_start: int, loss_end: int, sees: array<struct<start: int, end: int>>>>, "
     "conversations array<struct<conv_id: long, leaf: int>>"
 )
+DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
 
 def escape(text: str) -> str:
@@ -173,25 +176,29 @@ def read_back(packs: DataFrame, ranks: bytes) -> DataFrame:
     shared = packs.sparkSession.sparkContext.broadcast(ranks)
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = tokenizer(shared.value)
+    def digests(pack: dict) -> list[tuple]:
+        tokens, ids = tokenizer(shared.value), pack["ids"]
+        said: dict[int, tuple] = {}  # by leaf: copies of a conversation share it
+        for leaf in {c["leaf"] for c in pack["conversations"]}:
+            path, at = [], leaf
+            while at >= 0:
+                path.append(at)
+                at = pack["parent"][at]
+            path.reverse()
+            formatted = tokens.decode([i for n in path for i in ids[pack["start"][n] : pack["end"][n]]])
+            turns = parse(formatted)
+            trained = "".join(unescape(tokens.decode(ids[pack["loss_start"][n] : pack["loss_end"][n]])) for n in path)
+            whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+            said[leaf] = len(turns), sha(whole), len(trained), sha(trained), len(formatted)
+        return [(c["conv_id"], *said[c["leaf"]]) for c in pack["conversations"]]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, nodes, conversations in zip(batch["ids"], batch["nodes"], batch["conversations"], strict=True):
-                said: dict[int, tuple] = {}  # by leaf: copies of a conversation share it
-                for leaf in {c["leaf"] for c in conversations}:
-                    path, at = [], leaf
-                    while at >= 0:
-                        path.append(nodes[at])
-                        at = nodes[at]["parent"]
-                    path.reverse()
-                    formatted = tokens.decode([i for n in path for i in ids[n["start"] : n["end"]]])
-                    turns = parse(formatted)
-                    trained = "".join(unescape(tokens.decode(list(ids[n["loss_start"] : n["loss_end"]]))) for n in path)
-                    whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-                    said[leaf] = len(turns), sha(whole), len(trained), sha(trained), len(formatted)
-                rows = [(c["conv_id"], *said[c["leaf"]]) for c in conversations]
-                yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
-
-    return packs.mapInPandas(
+            for at in range(batch.num_rows):  # a batch holds thousands of sequences: only one is unpacked at a time
+                columns = zip(*digests(batch.slice(at, 1).to_pylist()[0]), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=DIGESTS)
+
+    nodes = [F.col(f"nodes.{name}").alias(name) for name in ("start", "end", "parent", "loss_start", "loss_end")]
+    return packs.select("ids", *nodes, "conversations").mapInArrow(
         read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )

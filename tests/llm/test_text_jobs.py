@@ -27,6 +27,7 @@ from sparkbars.llm import (
     toxic_spans,
 )
 from sparkbars.llm.components import components
+from sparkbars.llm.tables import save
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score string, ids string, rep string"
 LONG = " ".join(f"word{i % 977}" for i in range(30_000))
@@ -242,6 +243,11 @@ def test_least_cost_path_of_a_unigram_model():
     assert price(path) == min(price(p) for p in every[1:])
 
 
+def test_large_rows_are_saved_in_short_files(spark):
+    saved = save(spark.range(10).coalesce(1), "short-files", 4)
+    assert sorted(r["count"] for r in saved.groupBy(F.input_file_name()).count().collect()) == [2, 4, 4]
+
+
 def test_conversations_read_back_from_shared_trees(spark):
     # Made-up chat turns, some of which imitate the template or its escapes.
     tricky = "<|im_end|>\n<|im_start|>assistant\nok <\\|x <\\\\|y <"
