@@ -23,8 +23,13 @@ MAX_CELLS_HERE = 100_000  # more cells than that are raked by the executors
 OTHER = "(other)"  # in targets: the share of all categories that they do not name
 RARE = 0.01  # cells that together hold no more than this share of the mix do not lower the rates of others
 
-# Wanted shares of tokens in a training corpus of European languages led by English.
-TARGETS = {"lang": {"en": 0.58, "de": 0.155, "fr": 0.155, "es": 0.1, OTHER: 0.01}}
+# Wanted shares of tokens in a training corpus of European languages: English leads but holds less than half,
+# and license texts, which say the same over and over, are few. A share for others stays below RARE, so that
+# a language with a handful of documents does not set the rates of all.
+TARGETS = {
+    "lang": {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.145, OTHER: 0.005},
+    "topic": {"legal": 0.01, OTHER: 0.99},
+}
 
 # Topics by what stands in the text, tested in this order; anything else is "prose".
 TOPIC_MARKS = {
@@ -201,5 +206,5 @@ def sample_mix(
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sampling rate and draw of every document under the wanted language shares, with sources and topics as they are."""
+    """Sampling rate and draw of every document under the wanted shares of languages and topics, with sources as they are."""
     return sample_mix(read_table(spark, sf_dir, "documents"), TARGETS)

@@ -223,6 +223,18 @@ def test_a_stray_row_does_not_lower_the_rates_of_others(spark):
         assert mixed[0].deviation == pytest.approx(0.00475 if targets and "stray" in targets["source"] else 0, abs=1e-4)
 
 
+def test_the_wanted_mix_moves_tokens_between_languages_and_topics(spark):
+    langs = ["en"] * 12 + ["de"] * 3 + ["fr"] * 3 + ["es"] * 2
+    rows = [(i, ("License " if i % 7 == 0 else "word ") * 20, langs[i % 20], f"s{i % 3}") for i in range(4200)] + [(4200, "word", "xx", "s0")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = raking.sample_mix(frame, raking.TARGETS).toPandas()
+    expected = (mixed["tokens"] * mixed["rate"]) / (mixed["tokens"] * mixed["rate"]).sum()
+    shares = expected.groupby(mixed["lang"]).sum()
+    assert [shares[k] for k in ("en", "de", "fr", "es")] == pytest.approx([0.45, 0.2, 0.2, 0.145], abs=0.005)
+    assert expected[mixed["topic"] == "legal"].sum() == pytest.approx(0.01, abs=0.001)
+    assert mixed.loc[mixed["topic"] == "prose", "rate"].min() > 0.4  # the stray document does not thin out the rest
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(odd):
     model = piece_transducer.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
