@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that languages meet their target shares, while sources and topics keep theirs."""
+    """Sample documents so that languages and topics meet their target shares, while sources keep theirs."""
     return raking.draw(docs, raking.plan_mix(docs, raking.TARGETS)).filter("mix.sampled").select(docs.columns)
 
 
