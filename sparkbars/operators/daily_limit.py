@@ -69,14 +69,14 @@ def limit_daily_loss(
     a series' first day: the day's first). Adds ``day``, ``breach_time`` (NULL on days
     without one) and ``blocked``, the flags that were taken out.
     """
-    w = series_window(keys, order)
+    # Time order, written so that windows over a series and over its days need the same sort of the rows.
+    w = series_window(keys, ["day", order])
     day = [*keys, "day"]
     extra = F.coalesce(F.col("tradable_extra"), F.lit(False)) if "tradable_extra" in sig.columns else F.lit(True)
     walked = F.lead(order).over(w).isNotNull()
     fillable = walked & F.coalesce(F.col("next_open") > 0, F.lit(False)) & extra
-    rows = sig.withColumns(
+    rows = sig.withColumn("day", utc_date(order)).withColumns(
         {
-            "day": utc_date(order),
             "_walked": walked,
             "_enter": fillable & F.coalesce("signal_long", F.lit(False)),
             "_leave": fillable & F.coalesce("signal_exit", F.lit(False)),

@@ -39,6 +39,12 @@ def limited_account(rows: pd.DataFrame, limit: float, fee: float = 0.001):
     return equity, breaches, blocked
 
 
+def test_limited_flags_take_one_sort_of_the_bars(spark, capsys):
+    row = "'S' symbol, '1h' interval, timestamp_seconds(id * 3600) open_time, 1D close, 1D next_open, id % 3 = 0 signal_long, id % 3 = 1 signal_exit"
+    limit_daily_loss(spark.range(9).selectExpr(*row.split(", "))).explain()
+    assert capsys.readouterr().out.count(" Sort [") == 1
+
+
 def test_limited_account_equals_a_walk_row_by_row(spark):
     rng = np.random.default_rng(5)
     parts = []
