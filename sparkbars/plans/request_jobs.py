@@ -52,9 +52,9 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
 
 
 def param_key() -> Column:
-    """A request's parameters as one text; equal for equal parameters only."""
+    """A digest of a request's parameters. Every bar of a request carries it, so it is short."""
     exact = [F.unix_micros(c) if c in ("start", "end") else F.col(c) for c in PARAM_FIELDS]
-    return F.to_json(F.array(*[c.cast("string") for c in exact]))
+    return F.md5(F.to_json(F.array(*[c.cast("string") for c in exact])))
 
 
 def requested_bars(spark: SparkSession, base_dir: str, wanted: DataFrame) -> DataFrame:

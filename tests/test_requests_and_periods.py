@@ -38,6 +38,7 @@ def test_equal_parameters_share_a_key_and_others_do_not(spark):
     values = "values ('A', '1h', 'sma', 5), ('A', '1h', 'sma', 5), ('A', '1h', 'sma', null), ('A\",\"1h', '', 'sma', 5)"
     keys = spark.sql(f"select {row} from {values} as t(symbol, interval, strategy, fast)").select(request_jobs.param_key().alias("k"))
     assert keys.distinct().count() == 3
+    assert keys.agg(F.max(F.length("k"))).first()[0] <= 32  # every bar of a request carries it
 
 
 def test_indicators_run_on_across_periods(spark):
