@@ -98,7 +98,9 @@ def confident_patterns(edges: DataFrame) -> DataFrame:
     """Patterns that stand in front of personal data nearly always.
 
     `edges` has pattern, value and `seed` (known personal data), each pair once. A pattern
-    scores the mean of its values; an unknown value scores what its best pattern does.
+    scores the mean of its values; an unknown value scores what its best pattern does. If
+    even the best pattern's share of known values is too small to get any pattern there in
+    the turns left, none is confident, and no score is passed on.
     """
     scored = edges.select("pattern", "value", "seed", F.col("seed").cast("double").alias("score"))
     for turn in range(ROUNDS):
@@ -106,8 +108,13 @@ def confident_patterns(edges: DataFrame) -> DataFrame:
             (F.sum("score") / F.count(F.lit(1))).alias("confidence"), F.sum(F.col("seed").cast("int")).alias("seeds")
         )
         patterns = save(patterns.filter(F.col("seeds") >= MIN_SEEDS), "private-patterns")
+        if turn == 0:
+            best = patterns.agg(F.max("confidence")).first()[0] or 0.0
+            # Unknown values score at most `best` at first; each turn closes at most that share of the gap to 1.
+            if 1 - (1 - best) ** ROUNDS < MIN_CONFIDENCE - 1e-9:
+                return patterns.filter(F.lit(False)).select("pattern")
         if turn < ROUNDS - 1:
-            values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
+            values = edges.filter(~F.col("seed")).join(patterns, "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
             score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
             scored = save(edges.join(values, "value", "left").select("pattern", "value", "seed", score.alias("score")), "private-scores")
     return patterns.filter(F.col("confidence") >= MIN_CONFIDENCE).select("pattern")

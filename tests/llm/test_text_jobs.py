@@ -470,3 +470,16 @@ def test_pipeline_stages_keep_the_columns_and_the_clean_documents(spark, data_di
         if name != corpus_pipeline.STAGES[-1][0]:
             assert docs.columns == columns, name
         assert before >= docs.count() > before / 2, name
+
+
+def test_patterns_that_cannot_become_confident_pass_no_scores_on(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(private_data, "save", lambda df, name: written.append(name) or df)
+    # Made-up values: one word in four behind "the" is known; behind "mail", nearly all are.
+    common = [("the", i, i % 4 == 0) for i in range(40)]
+    edges = "pattern string, value long, seed boolean"
+    assert private_data.confident_patterns(spark.createDataFrame(common, edges)).isEmpty()
+    assert "private-scores" not in written
+    telling = [("mail", i, i != 1) for i in (0, 1, 4, 8, 12, 16, 20)]
+    assert [r.pattern for r in private_data.confident_patterns(spark.createDataFrame(common + telling, edges)).collect()] == ["mail"]
+    assert "private-scores" in written
