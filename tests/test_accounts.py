@@ -64,3 +64,35 @@ def test_accounts_start_anew_in_each_period(spark, bars, small_batches):
 def test_bars_are_not_multiplied_before_a_shuffle(spark, bars):
     for swept in (sw.sweep_stats(bars, CONFIGS), sw.sweep_curves(bars, CONFIGS), sw.sweep_trades(bars, CONFIGS)):
         assert "explode" not in swept._jdf.queryExecution().toString()
+
+
+def test_more_configurations_add_no_windows(spark, bars):
+    many = [sw.Config(i, strategy, i, 2 * i) for i, strategy in enumerate(["sma", "ema"] * 20, start=1)]
+    windows = [sw.sweep_stats(bars, some)._jdf.queryExecution().optimizedPlan().toString().count("lag(") for some in (many[:2], many)]
+    assert windows[0] == windows[1]
+
+
+def test_sums_beyond_64_bits_keep_their_order(spark, small_batches):
+    # Made-up prices whose totals need more than 64 bits, below zero too; averages tie on the flat stretch.
+    closes = [9e5, 9e5, 9e5 + 1e-6, 9e5, -9e5, -9e5, -9e5, 9e5, 9e5, 9e5, 9e5 - 1e-6, 9e5] * 3
+    times = [dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=i) for i in range(len(closes))]
+    rows = [("A", "1h", t, 1.0, c, c, c) for t, c in zip(times, closes)]
+    bars = spark.createDataFrame(rows, "symbol string, interval string, open_time timestamp, open double, high double, low double, close double")
+    check_chosen(spark, bars, [sw.Config(1, "sma", 1, 2), sw.Config(2, "sma", 2, 3), sw.Config(3, "sma", 3, 7)])
+
+
+def check_chosen(spark, bars, configs):
+    columns = [*EACH, "open_time", "close", "next_open", "signal_long", "signal_exit", "tradable_extra"]
+    every = sw.sweep_signals(bars, configs).select(columns).cache()
+    for c in configs:
+        chosen = bars.select(*K).distinct().withColumn("config_id", F.lit(c.config_id))
+        same(sw.chosen_signals(bars, configs, chosen).select(columns), every.filter(F.col("config_id") == c.config_id), [*K, "open_time"])
+
+
+def test_chosen_signals_equal_those_of_the_sweep(spark, bars, small_batches):
+    check_chosen(spark, bars, CONFIGS)
+
+
+def test_choosing_works_out_no_list_of_averages(spark, bars):
+    chosen = bars.select(*K).distinct().withColumn("config_id", F.lit(3))
+    assert "_sum40" not in sw.chosen_signals(bars, CONFIGS, chosen)._jdf.queryExecution().toString()
