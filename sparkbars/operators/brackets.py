@@ -4,8 +4,8 @@ Which entry is taken depends on when the previous position was closed, and
 the levels depend on that entry, so this path-dependent state has no closed
 form in window functions. The transition is one small function shared by the
 batch job and the streaming job (run per symbol with ``applyInPandasWithState``).
-After an exit signal no position is open, so the batch job cuts a series there
-and walks the stretches on their own, with ``applyInPandas``.
+The batch job walks the sorted bars in one pass, and each batch of them goes on
+from the position that the one before it left.
 
 Rules, per bar in time order, priced at the bar's close: when flat, an entry
 signal opens a long position with stop ``close - stop_mult*atr`` and target
@@ -19,16 +19,17 @@ does not enter. With ``trailing``, the stop of a held position rises to
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkbars import SERIES_KEYS, TIME_COL
-from sparkbars.functions.columns import running, series_window
+from sparkbars.functions.columns import series_window
 
 
 @dataclass
@@ -100,31 +101,51 @@ TRADE_FIELDS = [
 ]
 
 
-def _trades_kernel(keys, order, notional, stop_mult, target_mult, trailing, still_open):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        state = BracketState()
-        out = []
-        initial_stop = None
-        cols = [pdf[c].tolist() for c in (order, "close", "signal_long", "signal_exit", "atr")]
-        for t, close, sl, sx, atr in zip(*cols):
-            state, event = step(state, t, close, bool(sl), bool(sx), atr, notional, stop_mult, target_mult, trailing)
-            if event is None:
+def _trades_scan(
+    keys: list[str], order: str, levels: tuple[float, float, float, bool], still_open: bool
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The walk over sorted bars; `levels` are the last arguments of :func:`step`."""
+    microseconds = pa.timestamp("us", "UTC")
+    types = {T.TimestampType(): microseconds, T.DoubleType(): pa.float64(), T.StringType(): pa.string()}
+
+    def listed(state: BracketState, t: int | None, close: float | None, reason: str | None) -> tuple:
+        return state.entry_time, t, state.entry_price, close, state.qty, state.stop_loss, state.take_profit, reason
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state, last = BracketState(), None  # the open position, and the keys of its series as arrays of one value
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            if event[0] == "BUY":
-                initial_stop = event[1].stop_loss
-            else:
-                pos, reason = event[1], event[2]
-                out.append((pos.entry_time, t, pos.entry_price, close, pos.qty,
-                            initial_stop if not trailing else pos.stop_loss, pos.take_profit, reason))
+            found: list[tuple] = []
+            rows: list[int] = []  # of each trade's series in this batch; -1 is the series that was open before it
+            times = batch[order].cast(microseconds).cast(pa.int64()).to_pylist()
+            close, atr = (batch[c].cast(pa.float64()).to_numpy(zero_copy_only=False).tolist() for c in ("close", "atr"))
+            enter, leave = (batch[c].fill_null(False).to_pylist() for c in ("signal_long", "signal_exit"))
+            first = (batch["_number"].to_numpy() == 1).tolist()
+            for i in range(batch.num_rows):
+                if first[i]:
+                    if still_open and state.active:
+                        found.append(listed(state, None, None, None))
+                        rows.append(i - 1)
+                    state = BracketState()
+                if not (state.active or enter[i]):
+                    continue
+                state, event = step(state, times[i], close[i], enter[i], leave[i], atr[i], *levels)
+                if event is not None and event[0] == "SELL":
+                    found.append(listed(event[1], times[i], close[i], event[2]))
+                    rows.append(i)
+            own = [batch[k] if last is None else pa.concat_arrays([value, batch[k]]) for k, value in zip(keys, last or keys)]
+            yield trades(own, np.array(rows, "int64") + (last is not None), found)
+            last = [batch[k][-1:] for k in keys]
         if still_open and state.active:
-            out.append((state.entry_time, None, state.entry_price, None, state.qty, state.stop_loss, state.take_profit, None))
-        res = pd.DataFrame(out, columns=[f for f, _ in TRADE_FIELDS])
-        for i, k in enumerate(keys):
-            res.insert(i, k, pdf[k].iloc[0])
-        return res
+            yield trades(last, np.zeros(1, "int64"), [listed(state, None, None, None)])
 
-    return run
+    def trades(own: list[pa.Array], rows: np.ndarray, found: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found)) or [()] * len(TRADE_FIELDS)
+        told = [pa.array(values, types[t]) for values, (_, t) in zip(columns, TRADE_FIELDS, strict=True)]
+        return pa.RecordBatch.from_arrays([*(k.take(pa.array(rows)) for k in own), *told], names=[*keys, *(name for name, _ in TRADE_FIELDS)])
+
+    return scan
 
 
 def bracket_trades(
@@ -140,20 +161,17 @@ def bracket_trades(
 ) -> DataFrame:
     """Closed trades of the bracket rule per series; with `still_open` also the one open at the end, without exit.
 
-    `sig` needs ``close``, ``signal_long``, ``signal_exit`` and `atr_col`. The rows from
-    one exit signal to the next are held in executor memory, as narrow rows.
+    `sig` needs ``close``, ``signal_long``, ``signal_exit`` and `atr_col`. Python holds one
+    batch of narrow rows at a time, however long a series is.
     """
     keys = list(keys)
     narrow = sig.select(*keys, order, "close", "signal_long", "signal_exit", F.col(atr_col).alias("atr"))
     schema = T.StructType(
         [T.StructField(k, sig.schema[k].dataType) for k in keys] + [T.StructField(f, t) for f, t in TRADE_FIELDS]
     )
-    # A bar that signals both ways may also open a position, so it ends no stretch.
-    flat_after = F.col("signal_exit") & ~F.coalesce("signal_long", F.lit(False)) & (F.nanvl("close", F.lit(None)).isNotNull())
-    stretch = F.count_if(flat_after).over(running(series_window(keys, order), -1))
-    return narrow.withColumn("_stretch", stretch).groupBy(*keys, "_stretch").applyInPandas(
-        _trades_kernel(keys, order, notional, stop_mult, target_mult, trailing, still_open), schema
-    )
+    # The window leaves the rows sorted by series and time, as the walk needs them.
+    numbered = narrow.withColumn("_number", F.row_number().over(series_window(keys, order)))
+    return numbered.mapInArrow(_trades_scan(keys, order, (notional, stop_mult, target_mult, trailing), still_open), schema)
 
 
 def level_columns(close: Column, atr: Column, equity: float, risk: float, stop_mult: float, target_mult: float):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -48,3 +49,34 @@ def test_stretches_between_exit_signals_change_no_trade(spark):
     sig = spark.createDataFrame(rows, "symbol string, interval string, open_time timestamp, close double, signal_long boolean, signal_exit boolean, atr_14 double")
     trades = br.bracket_trades(sig, still_open=True).orderBy("entry_time").collect()
     assert [(t.entry_time.hour, t.exit_time and t.exit_time.hour, t.exit_reason) for t in trades] == [(0, 2, "signal"), (4, 6, "signal"), (8, None, None)]
+
+
+def test_positions_pass_from_batch_to_batch(spark):
+    # Made-up prices; many exit signals, missing closes and ATRs, and positions still open at the end of a series.
+    rng = np.random.default_rng(5)
+    rows = []
+    for symbol, n in (("A", 90), ("B", 1), ("C", 40)):
+        for i, close in enumerate(20 + np.cumsum(rng.choice([-0.4, 0.1, 0.3], n))):
+            start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+            long = i == n - 1 or bool(rng.random() < 0.3)
+            rows.append((symbol, "1h", start + dt.timedelta(hours=i), None if i % 13 == 5 else float(close), long, i % 4 == 3 and i < n - 1, None if i % 7 == 2 else 0.5))
+    sig = spark.createDataFrame(rows, "symbol string, interval string, open_time timestamp, close double, signal_long boolean, signal_exit boolean, atr_14 double")
+    expected = []
+    for symbol in "ABC":
+        state = br.BracketState()
+        for _, _, t, *values in (r for r in rows if r[0] == symbol):
+            state, event = br.step(state, t.timestamp(), *values, 100.0, 1.0, 2.0, False)
+            if event and event[0] == "SELL":
+                expected.append((symbol, event[1].entry_time, t.timestamp(), event[1].stop_loss, event[2]))
+        if state.active:
+            expected.append((symbol, state.entry_time, None, state.stop_loss, None))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        trades = br.bracket_trades(sig, still_open=True)
+        got = [(r.symbol, r.entered, r.left, r.stop_loss, r.exit_reason) for r in trades.selectExpr(
+            "*", "cast(entry_time as double) entered", "cast(exit_time as double) left").orderBy("symbol", "entry_time").collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == expected and None in [g[2] for g in got]
+    # A group of its own for each stretch between exit signals would cost far more than the walk.
+    assert "FlatMapGroups" not in trades._jdf.queryExecution().toString()
