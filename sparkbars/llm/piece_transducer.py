@@ -72,6 +72,11 @@ class PieceTransducer:
         self.known: dict[str, tuple[int, ...]] = {}  # paths of words; the older half goes when it is full
         self.older: dict[str, tuple[int, ...]] = {}
 
+    def forget(self) -> None:
+        """Empty the caches; the compiled model stays."""
+        for cache in (self.follows, self.known, self.older):
+            cache.clear()
+
     def built_from(self, piece: str) -> tuple[str, str] | None:
         """The two pieces whose merge gives `piece`; None for a single character."""
         if piece not in self.parts:
@@ -201,7 +206,7 @@ class PieceTransducer:
 
 @functools.lru_cache(maxsize=1)
 def compiled(model: bytes, merges: bool) -> PieceTransducer:
-    """The transducer of this Python worker; its caches serve all tasks that the worker gets."""
+    """The transducer of this Python worker, compiled once for all tasks that the worker gets."""
     return PieceTransducer(model, merges)
 
 
@@ -211,18 +216,9 @@ def read_model(folder: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_documents(documents: DataFrame, model: bytes, merges: bool = True) -> DataFrame:
-    """Encode every whole text and decode it again.
-
-    `documents` has doc_id and text; other columns are ignored. Returns doc_id, `ids`,
-    `n_tokens` and `restored`, whether decoding gave back the same text. It is false only
-    for texts that hold the mark for spaces itself, which decodes to a space. A NULL text
-    counts as empty and has no ids.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # one model file
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transducer = compiled(shared.value, merges)
+def encode_batches(batches: Iterator[pd.DataFrame], transducer: PieceTransducer) -> Iterator[pd.DataFrame]:
+    """Ids of all texts of one task. Later work in the same Python worker finds the memory of the caches free."""
+    try:
         for batch in batches:
             for at in range(0, len(batch), 500):  # few texts at a time bound the memory that ids take
                 part = batch.iloc[at : at + 500]
@@ -235,6 +231,22 @@ def encode_documents(documents: DataFrame, model: bytes, merges: bool = True) ->
                         "restored": [transducer.decode(i) == t for i, t in zip(ids, part["text"], strict=True)],
                     }
                 )
+    finally:
+        transducer.forget()
+
+
+def encode_documents(documents: DataFrame, model: bytes, merges: bool = True) -> DataFrame:
+    """Encode every whole text and decode it again.
+
+    `documents` has doc_id and text; other columns are ignored. Returns doc_id, `ids`,
+    `n_tokens` and `restored`, whether decoding gave back the same text. It is false only
+    for texts that hold the mark for spaces itself, which decodes to a space. A NULL text
+    counts as empty and has no ids.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # one model file
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from encode_batches(batches, compiled(shared.value, merges))
 
     return documents.select("doc_id", whole_text().alias("text")).mapInPandas(
         encode, "doc_id long, ids array<int>, n_tokens long, restored boolean"

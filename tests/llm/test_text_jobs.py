@@ -244,6 +244,14 @@ def test_pieces_equal_the_library_and_decode_to_the_text(odd):
         assert r.ids == library.encode(texts[r.doc_id])
 
 
+def test_caches_are_empty_after_the_last_text():
+    transducer = piece_transducer.PieceTransducer(piece_transducer.read_model())
+    texts = pd.DataFrame({"doc_id": [1, 2], "text": ["unlikely zgrblwords here", ""]})  # made up
+    [part] = piece_transducer.encode_batches(iter([texts]), transducer)
+    assert part["restored"].all() and part["n_tokens"][0] > 3
+    assert not (transducer.known or transducer.older or transducer.follows)
+
+
 def test_least_cost_path_of_a_unigram_model():
     transducer = piece_transducer.PieceTransducer(piece_transducer.read_model(), merges=False)
     path = transducer.cheapest_path("▁there")
